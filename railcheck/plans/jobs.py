@@ -10,13 +10,19 @@ the session's shared folder (see :func:`railcheck.session.output_dir`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import area_reports, areas, components, ingest, validation
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
 from ..operators import measure, nearest, report
-from ..sources.tables import read_segments, read_stations
+from ..session import output_dir
+from ..sources import osm, sinks
+from ..sources.tables import read_areas, read_segments, read_stations, table_path
+from .load import DEFAULT_PLACE
 
 
 # --- measurements -----------------------------------------------------------
@@ -123,3 +129,97 @@ def qa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.load_counts([("segments", read_segments(spark, data_dir)),
                                ("stations", read_stations(spark, data_dir))])
+
+
+# --- validation and structure ---------------------------------------------
+
+def invalid_segment_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect list per segment, written as a quarantine dataset and read back."""
+    defects = validation.invalid_segment_geometries(read_segments(spark, data_dir))
+    path = os.path.join(output_dir(spark, "quarantine"), "invalid_segment_geometries")
+    sinks.write_table(defects, path)
+    return spark.read.parquet(path)
+
+
+def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.attribute_completeness(read_segments(spark, data_dir), read_stations(spark, data_dir))
+
+
+def duplicate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.duplicate_stations(read_stations(spark, data_dir))
+
+
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.network_components(read_segments(spark, data_dir))
+
+
+def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.component_summary(read_segments(spark, data_dir))
+
+
+# --- raw extract and ingest -------------------------------------------------
+
+def _raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return osm.read_raw_features(spark, table_path(data_dir, "osm_features"))
+
+
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return osm.read_features(spark, table_path(data_dir, "osm_features"))
+
+
+def railway_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.railway_track_features(_raw_features(spark, data_dir))
+
+
+def station_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.station_point_features(_raw_features(spark, data_dir))
+
+
+def explode_track_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.explode_track_lines(_raw_features(spark, data_dir))
+
+
+def features_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.features_to_segments(_raw_features(spark, data_dir))
+
+
+def features_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.features_to_stations(_raw_features(spark, data_dir))
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw rows with their reason, written as a quarantine dataset and read back."""
+    rejects = ingest.load_rejects(_raw_features(spark, data_dir))
+    path = os.path.join(output_dir(spark, "quarantine"), "load_rejects")
+    sinks.write_table(rejects, path)
+    return spark.read.parquet(path)
+
+
+def assemble_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.assemble_ways(osm.read_nodes(spark, table_path(data_dir, "osm_nodes")),
+                                osm.read_ways(spark, table_path(data_dir, "osm_ways")))
+
+
+def unresolved_way_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.unresolved_way_refs(osm.read_nodes(spark, table_path(data_dir, "osm_nodes")),
+                                      osm.read_ways(spark, table_path(data_dir, "osm_ways")))
+
+
+# --- areas ------------------------------------------------------------------
+
+def features_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return areas.features_in_area(_raw_features(spark, data_dir), read_areas(spark, data_dir), DEFAULT_PLACE)
+
+
+def length_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_reports.length_by_area(read_segments(spark, data_dir), read_areas(spark, data_dir))
+
+
+def far_stations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_reports.far_stations_by_area(read_stations(spark, data_dir), read_segments(spark, data_dir),
+                                             read_areas(spark, data_dir))
+
+
+def qa_summary_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return area_reports.qa_summary_by_area(read_segments(spark, data_dir), read_stations(spark, data_dir),
+                                           read_areas(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
     return directory
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Default output folder for a job, below the shared folder.
 
-    ``railcheck.output.dir`` overrides the location.
+    With ``source`` (the input folder), the folder name carries a short
+    digest of it, so stateful outputs (stream checkpoints, merged stores) of
+    different inputs never mix.  ``railcheck.output.dir`` overrides the base.
     """
     base = spark.conf.get("railcheck.output.dir", None) or os.path.join(shared_dir(spark), "railcheck-output")
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
     return os.path.join(base, name)
 
 
