@@ -5,16 +5,15 @@ stack of copies would make that quadratic).  Each point instead links every
 segment on it to the point's least segment: a star, one edge per endpoint,
 from a map-side combined ``groupBy``.
 
-Components are then found by iterated minimum-label propagation with
-pointer jumping: each round every segment takes the least label among itself
-and its neighbours, then the label of its label.  Chains shrink by about half
-per round, so a long line of thousands of segments needs tens of rounds, not
-thousands.  Rounds are checkpointed to the shared folder, which cuts the
-lineage (the plan does not grow) and means a lost executor only repeats the
-last few rounds (every ``CHECKPOINT_EVERY``-th round is checkpointed; the
-rounds between are cached).  The loop ends when no label changes, detected
-by an unchanged sum of labels since labels only decrease; the final label is
-the least segment id of the component.
+Components are then found with the alternating large-star / small-star
+algorithm: each step rewires links towards smaller nodes, never increases the
+number of links, and the graph becomes one star per component around its
+least segment in O(log^2 n) rounds at worst (a long route of thousands of
+segments needs a handful of rounds, not thousands).  Every step is
+checkpointed to the shared folder, which cuts the lineage (the plan does not
+grow) and means a lost executor only repeats the current step.  A hub with a
+very large degree is combined map-side in the ``min`` aggregates and split by
+adaptive execution in the joins.
 """
 
 from __future__ import annotations
@@ -26,8 +25,6 @@ from ..session import cut_lineage
 from .endpoints import segment_endpoints, with_point_key
 
 MAX_ROUNDS = 200
-#: Rounds between reliable checkpoints (lineage is bounded by this many rounds).
-CHECKPOINT_EVERY = 3
 
 
 def link_edges(segments: DataFrame) -> DataFrame:
@@ -39,42 +36,53 @@ def link_edges(segments: DataFrame) -> DataFrame:
     return star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    parent = labels.select(F.col("segment_id").alias("label"), F.col("label").alias("grand"))
-    return (labels.join(parent, "label", "left")
-            .select("segment_id", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label")))
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both directions of every link, without self-links or repeats."""
+    one = pairs.where(F.col("u") != F.col("v"))
+    return one.unionByName(one.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def network_components(segments: DataFrame, max_rounds: int = MAX_ROUNDS,
-                       checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """``segment_id, component_id`` for every usable segment."""
+def large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the least node of u's closed neighbourhood."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = least.select("u", F.least("u", "m").alias("m"))
+    out = edges.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _symmetric(out)
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the least of them."""
+    lower = edges.where(F.col("v") < F.col("u"))
+    least = lower.groupBy("u").agg(F.min("v").alias("m"))
+    out = (lower.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+           .unionByName(least.select("u", F.col("m").alias("v"))))
+    return _symmetric(out)
+
+
+def _fingerprint(edges: DataFrame):
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
+def network_components(segments: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``segment_id, component_id`` for every usable segment.
+
+    Alternates large-star and small-star steps (Kiveris et al., "Connected
+    components in MapReduce and beyond", 2014) until the link set stops
+    changing; at that point every component is a star around its least
+    node.  Each round is checkpointed.
+    """
     nodes = segment_endpoints(segments).select("segment_id").distinct()
-    edges = cut_lineage(link_edges(segments))
-    labels = cut_lineage(nodes.select("segment_id", F.col("segment_id").alias("label")))
-    previous_total = None
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        # Propagate: least label over the segment and its neighbours.
-        offered = (edges.join(labels, edges["dst"] == labels["segment_id"])
-                   .select(F.col("src").alias("segment_id"), F.col("label").alias("offer")))
-        best = (labels.select("segment_id", F.col("label").alias("offer")).unionByName(offered)
-                .groupBy("segment_id").agg(F.min("offer").alias("label")))
-        # Pointer jumping, twice: take the label of the label.
-        jumped = _jump(_jump(best))
-        if round_no % checkpoint_every == 0:
-            jumped = cut_lineage(jumped)
-        else:
-            jumped = jumped.persist()
-        # Labels only ever decrease, so an unchanged total means no label changed.
-        total = jumped.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = jumped if round_no % checkpoint_every else None
-        labels = jumped
-        if total == previous_total:
+    edges = cut_lineage(link_edges(segments).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    previous = _fingerprint(edges)
+    for _ in range(max_rounds):
+        edges = cut_lineage(small_star(cut_lineage(large_star(edges))))
+        current = _fingerprint(edges)
+        if current == previous:
             break
-        previous_total = total
-    return labels.select("segment_id", F.col("label").alias("component_id"))
+        previous = current
+    roots = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return (nodes.join(roots, nodes["segment_id"] == roots["u"], "left")
+            .select("segment_id", F.least(F.col("segment_id"), F.coalesce("m", "segment_id")).alias("component_id")))
 
 
 def component_summary(segments: DataFrame) -> DataFrame:

@@ -48,9 +48,12 @@ def _boxes(segments: DataFrame) -> DataFrame:
     n = F.size("xyz")
     edge2 = F.zip_with(F.slice("xyz", 1, n - 1), F.slice("xyz", 2, n - 1),
                        lambda a, b: (a["x"] - b["x"]) ** 2 + (a["y"] - b["y"]) ** 2 + (a["z"] - b["z"]) ** 2)
+    def field(axis: str):
+        return lambda p: p[axis]
+
     cols = []
     for axis in ("x", "y", "z"):
-        vals = F.transform("xyz", lambda p, a=axis: p[a])
+        vals = F.transform("xyz", field(axis))
         cols += [F.array_min(vals).alias(f"lo_{axis}"), F.array_max(vals).alias(f"hi_{axis}")]
     return placed.select("segment_id", lon_values(geom).alias("lons"), lat_values(geom).alias("lats"), *cols,
                          (F.array_max(edge2) / F.lit(8.0 * MEAN_RADIUS) * 1.01 + 0.001).alias("bulge"))

@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import area_reports, areas, components, ingest, validation
+from ..operators import area_reports, areas, components, ingest, near_duplicates, predict, validation
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
@@ -223,3 +223,13 @@ def far_stations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_summary_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_reports.qa_summary_by_area(read_segments(spark, data_dir), read_stations(spark, data_dir),
                                            read_areas(spark, data_dir))
+
+
+# --- suggestions, near duplicates, feature store -----------------------------
+
+def predict_railway_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict.predict_railway_type(read_segments(spark, data_dir))
+
+
+def near_duplicate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicates.near_duplicate_segments(read_segments(spark, data_dir), 1.0)
