@@ -172,8 +172,12 @@ def dot(a: Vec, b: Vec) -> Column:
 
 
 def unit_to_lon_lat(v: Vec) -> Tuple[Column, Column]:
-    """Longitude and geodetic latitude (degrees) of a unit vector."""
-    lat = F.degrees(F.asin(F.greatest(F.least(v[2], _lit(1.0)), _lit(-1.0))))
+    """Longitude and geodetic latitude (degrees) of the direction of ``v``.
+
+    ``atan2`` makes this exact for vectors of any length, so interpolated
+    points need no separate normalisation.
+    """
+    lat = F.degrees(F.atan2(v[2], F.sqrt(v[0] * v[0] + v[1] * v[1])))
     lon = F.degrees(F.atan2(v[1], v[0]))
     return lon, lat
 
