@@ -182,37 +182,34 @@ def unit_to_lon_lat(v: Vec) -> Tuple[Column, Column]:
     return lon, lat
 
 
-def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out: str) -> DataFrame:
+def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out: str,
+                  max_m: float | None = None) -> DataFrame:
     """Add the geodesic distance between two lon/lat column pairs as ``out``.
 
-    Same formula as :func:`distance`, staged through a few helper columns
-    (dropped again) so that every expression stays small: large repeated
-    expression trees are slow to optimise and compile.
+    Same formula as :func:`distance`.  The short-range chord formula is
+    staged through helper columns (dropped again) so that every expression
+    stays small.  The long-range branch (Lambert) sits inside a higher-order
+    function: it is evaluated only for rows that need it and is not inlined
+    into the generated code, which keeps whole-stage code generation within
+    the JVM's method size limit after joins.  With ``max_m`` at most
+    ``LONG_CHORD_M`` (the caller knows every separation is short, as in a
+    5 m gap search), the long branch is left out entirely.
     """
     c = F.col
     x1, y1, z1 = ecef(c(lon1), c(lat1))
     x2, y2, z2 = ecef(c(lon2), c(lat2))
-    f = WGS84_F
     staged = df.select("*", x1.alias("_d_x1"), y1.alias("_d_y1"), z1.alias("_d_z1"),
-                       x2.alias("_d_x2"), y2.alias("_d_y2"), z2.alias("_d_z2"),
-                       F.atan(_lit(1.0 - f) * F.tan(F.radians(c(lat1)))).alias("_d_b1"),
-                       F.atan(_lit(1.0 - f) * F.tan(F.radians(c(lat2)))).alias("_d_b2"))
+                       x2.alias("_d_x2"), y2.alias("_d_y2"), z2.alias("_d_z2"))
     staged = staged.withColumn("_d_c", chord((c("_d_x1"), c("_d_y1"), c("_d_z1")),
                                              (c("_d_x2"), c("_d_y2"), c("_d_z2"))))
-    b1, b2 = c("_d_b1"), c("_d_b2")
-    l1, l2 = F.radians(c(lon1)), F.radians(c(lon2))
-    v1 = (F.cos(b1) * F.cos(l1), F.cos(b1) * F.sin(l1), F.sin(b1))
-    v2 = (F.cos(b2) * F.cos(l2), F.cos(b2) * F.sin(l2), F.sin(b2))
-    staged = staged.withColumn("_d_s", F.when(c("_d_c") > LONG_CHORD_M, _lit(2.0) * F.asin(
-        F.least(chord(v1, v2) / 2.0, _lit(1.0)))))
-    sigma = c("_d_s")
-    p = (b1 + b2) / 2.0
-    q = (b2 - b1) / 2.0
-    x = (sigma - F.sin(sigma)) * F.pow(F.sin(p) * F.cos(q) / F.cos(sigma / 2.0), 2)
-    y = (sigma + F.sin(sigma)) * F.pow(F.cos(p) * F.sin(q) / F.sin(sigma / 2.0), 2)
-    long_d = F.nanvl(_lit(WGS84_A) * (sigma - _lit(f / 2.0) * (x + y)), F.lit(None).cast("double"))
     short_d = chord_to_arc(c("_d_c"))
-    result = F.when(c("_d_c") <= LONG_CHORD_M, short_d).otherwise(F.coalesce(long_d, short_d))
+    if max_m is not None and max_m <= LONG_CHORD_M:
+        result = short_d
+    else:
+        long_d = F.aggregate(F.array(F.lit(0.0)), F.lit(0.0),
+                             lambda _acc, _x: F.nanvl(lambert(c(lon1), c(lat1), c(lon2), c(lat2)),
+                                                      F.lit(None).cast("double")))
+        result = F.when(c("_d_c") <= LONG_CHORD_M, short_d).otherwise(F.coalesce(long_d, short_d))
     keep = [k for k in staged.columns if not k.startswith("_d_")]
     return staged.select(*keep, result.alias(out))
 

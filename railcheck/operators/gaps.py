@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.geodesy import ecef, with_distance
 from ..functions.geometry import point_wkt
 from ..functions.sql_text import distance_sql, point_wkt_sql, usable_line_sql
+from ..session import cut_lineage
 from .endpoints import segment_endpoints, with_point_key
 
 DEFAULT_GAP_M = 5.0
@@ -65,7 +66,7 @@ def close_point_pairs(points: DataFrame, threshold_m: float) -> DataFrame:
              .where((F.col("alon") < F.col("blon"))
                     | ((F.col("alon") == F.col("blon")) & (F.col("alat") < F.col("blat"))))
              .select("alon", "alat", "blon", "blat"))
-    pairs = with_distance(pairs, "alon", "alat", "blon", "blat", "distance_m")
+    pairs = with_distance(pairs, "alon", "alat", "blon", "blat", "distance_m", max_m=reach + cell)
     return pairs.where(F.col("distance_m") <= F.lit(float(threshold_m)))
 
 
@@ -76,8 +77,10 @@ def endpoint_gaps(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> Da
     segments can give up to four rows; endpoints already joined to a third
     segment still count.  ``position_wkt`` is the planar midpoint in degrees.
     """
-    ends = with_point_key(segment_endpoints(segments))
-    pairs = close_point_pairs(_distinct_points(ends), threshold_m)
+    # Endpoints are read three times (points, and both sides of the
+    # expansion); materialising them once avoids re-reading every vertex.
+    ends = cut_lineage(with_point_key(segment_endpoints(segments)))
+    pairs = close_point_pairs(cut_lineage(_distinct_points(ends)), threshold_m)
     a = ends.select(F.col("segment_id").alias("s1"), F.col("kind").alias("k1"), F.col("pt").alias("p1"),
                     F.col("klon").alias("alon"), F.col("klat").alias("alat"))
     b = ends.select(F.col("segment_id").alias("s2"), F.col("kind").alias("k2"), F.col("pt").alias("p2"),
