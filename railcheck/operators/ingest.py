@@ -181,3 +181,123 @@ def unresolved_way_refs(nodes: DataFrame, ways: DataFrame) -> DataFrame:
     known = nodes.select(F.col("osm_id").alias("node_id")).distinct()
     return (_way_refs(latest_ways(ways)).join(known, "node_id", "left_anti")
             .select("way_id", "node_id", F.col("position").cast("int")))
+
+
+_VALID_PT = ("(p IS NOT NULL AND p.lon IS NOT NULL AND p.lat IS NOT NULL AND isfinite(p.lon) AND isfinite(p.lat) "
+             "AND abs(p.lon) <= 180 AND abs(p.lat) <= 90)")
+
+#: Track features, in plain SQL.
+RAILWAY_TRACK_FEATURES_SQL = """
+SELECT * FROM osm_features
+WHERE tags['railway'] IN ('rail', 'light_rail', 'tram', 'narrow_gauge')
+  AND geometry IS NOT NULL AND geometry.type IN ('LineString', 'MultiLineString')
+"""
+
+#: Station and halt points, in plain SQL.
+STATION_POINT_FEATURES_SQL = """
+SELECT * FROM osm_features
+WHERE tags['railway'] IN ('station', 'halt') AND geometry IS NOT NULL AND geometry.type = 'Point'
+"""
+
+#: Raw features with unusable geometries set to NULL, in plain SQL.
+READ_FEATURES_SQL = f"""
+SELECT element_type, osm_id, version, edited_at, tags,
+       CASE WHEN geometry IS NULL THEN NULL
+            WHEN len(list_filter(flatten(coalesce(geometry.parts, [])), lambda p: NOT coalesce({_VALID_PT}, false))) = 0
+             AND len(list_filter(coalesce(geometry.parts, []), lambda q: q IS NOT NULL
+                 AND len(list_filter(q, lambda p: p IS NULL)) > 0)) = 0
+            THEN geometry END AS geometry
+FROM osm_features
+"""
+
+#: One row per part of every track feature, in plain SQL.
+EXPLODE_TRACK_LINES_SQL = f"""
+WITH t AS ({RAILWAY_TRACK_FEATURES_SQL})
+SELECT element_type, osm_id, version, CAST(i - 1 AS INTEGER) AS part_index, tags['railway'] AS railway_type,
+       tags['name'] AS name, geometry.parts[i] AS line
+FROM t, range(1, len(coalesce(geometry.parts, [])) + 1) AS r(i)
+"""
+
+_LATEST = """
+latest AS (SELECT * FROM osm_features QUALIFY row_number() OVER (
+               PARTITION BY element_type, osm_id ORDER BY version DESC) = 1)
+"""
+
+#: The latest track features as the segments table, in plain SQL.
+FEATURES_TO_SEGMENTS_SQL = f"""
+WITH {_LATEST},
+parts AS (
+  SELECT element_type, osm_id, i - 1 AS part_index, tags['railway'] AS railway_type, tags['name'] AS name,
+         geometry.parts[i] AS line
+  FROM latest, range(1, len(coalesce(geometry.parts, [])) + 1) AS r(i)
+  WHERE tags['railway'] IN ('rail', 'light_rail', 'tram', 'narrow_gauge')
+    AND geometry IS NOT NULL AND geometry.type IN ('LineString', 'MultiLineString'))
+SELECT row_number() OVER (ORDER BY element_type, osm_id, part_index) AS segment_id, osm_id,
+       coalesce(railway_type, 'unknown') AS railway_type, name,
+       CASE WHEN line IS NULL THEN NULL
+            WHEN len(list_filter(line, lambda p: NOT coalesce({_VALID_PT}, false))) = 0 THEN line END AS geom
+FROM parts
+"""
+
+#: The latest station and halt points as the stations table, in plain SQL.
+FEATURES_TO_STATIONS_SQL = f"""
+WITH {_LATEST}
+SELECT row_number() OVER (ORDER BY element_type, osm_id) AS station_id, osm_id, tags['name'] AS name,
+       CASE WHEN (SELECT {_VALID_PT} FROM (SELECT geometry.parts[1][1] AS p)) THEN geometry.parts[1][1] END AS geom
+FROM latest
+WHERE tags['railway'] IN ('station', 'halt') AND geometry IS NOT NULL AND geometry.type = 'Point'
+"""
+
+#: Raw rows the load rejects, with the reason, in plain SQL.
+LOAD_REJECTS_SQL = """
+WITH c AS (SELECT element_type, osm_id, version, count(*) AS n, any_value(tags) AS tags,
+                  any_value(geometry) AS geometry
+           FROM osm_features GROUP BY element_type, osm_id, version),
+m AS (SELECT element_type, osm_id, max(version) AS newest FROM osm_features GROUP BY element_type, osm_id),
+r AS (SELECT c.element_type, c.osm_id, c.version,
+        CASE WHEN c.version < m.newest THEN 'superseded'
+             WHEN tags['railway'] IS NULL OR tags['railway'] NOT IN
+                  ('rail', 'light_rail', 'tram', 'narrow_gauge', 'station', 'halt') THEN 'other_tag'
+             WHEN geometry IS NULL THEN 'wrong_geometry'
+             WHEN tags['railway'] IN ('rail', 'light_rail', 'tram', 'narrow_gauge')
+                  AND coalesce(geometry.type NOT IN ('LineString', 'MultiLineString'), true) THEN 'wrong_geometry'
+             WHEN tags['railway'] IN ('station', 'halt') AND coalesce(geometry.type <> 'Point', true)
+                  THEN 'wrong_geometry'
+        END AS reason
+      FROM c JOIN m USING (element_type, osm_id))
+SELECT element_type, osm_id, version, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT element_type, osm_id, version, 'repeat' AS reason FROM c, range(1, c.n) AS k(i)
+"""
+
+_LATEST_WAYS = """
+w AS (SELECT * FROM osm_ways QUALIFY row_number() OVER (PARTITION BY osm_id ORDER BY version DESC) = 1),
+nd AS (SELECT * FROM osm_nodes QUALIFY row_number() OVER (PARTITION BY osm_id ORDER BY version DESC) = 1)
+"""
+
+#: Ways assembled into lines from their node references, in plain SQL.
+ASSEMBLE_WAYS_SQL = f"""
+WITH {_LATEST_WAYS},
+refs AS (SELECT w.osm_id AS way_id, i AS pos, w.node_ids[i] AS node_id FROM w, range(1, len(w.node_ids) + 1) AS r(i)),
+res AS (SELECT way_id, count(nd.osm_id) AS resolved,
+               list({{'lon': nd.lon, 'lat': nd.lat}} ORDER BY pos) AS line
+        FROM refs LEFT JOIN nd ON nd.osm_id = refs.node_id GROUP BY way_id)
+SELECT 'way' AS element_type, w.osm_id, w.version, w.edited_at, w.tags,
+       {{'type': 'LineString', 'parts': [res.line]}} AS geometry
+FROM w JOIN res ON res.way_id = w.osm_id
+WHERE len(w.node_ids) >= 2 AND res.resolved = len(w.node_ids)
+"""
+
+#: Way node references that resolve to no node, in plain SQL.
+UNRESOLVED_WAY_REFS_SQL = """
+WITH w AS (SELECT * FROM osm_ways QUALIFY row_number() OVER (PARTITION BY osm_id ORDER BY version DESC) = 1)
+SELECT w.osm_id AS way_id, w.node_ids[i] AS node_id, CAST(i - 1 AS INTEGER) AS position
+FROM w, range(1, len(w.node_ids) + 1) AS r(i)
+WHERE w.node_ids[i] NOT IN (SELECT osm_id FROM osm_nodes WHERE osm_id IS NOT NULL)
+"""
+
+#: The newest version of every element, in plain SQL.
+MERGE_FEATURE_VERSIONS_SQL = f"""
+WITH {_LATEST}
+SELECT * FROM latest
+"""
