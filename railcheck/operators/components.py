@@ -9,9 +9,9 @@ Components are then found with the alternating large-star / small-star
 algorithm: each step rewires links towards smaller nodes, never increases the
 number of links, and the graph becomes one star per component around its
 least segment in O(log^2 n) rounds at worst (a long route of thousands of
-segments needs a handful of rounds, not thousands).  Every step is
+segments needs a handful of rounds, not thousands).  Every round is
 checkpointed to the shared folder, which cuts the lineage (the plan does not
-grow) and means a lost executor only repeats the current step.  A hub with a
+grow) and means a lost executor only repeats the current round.  A hub with a
 very large degree is combined map-side in the ``min`` aggregates and split by
 adaptive execution in the joins.
 """
@@ -69,13 +69,13 @@ def network_components(segments: DataFrame, max_rounds: int = MAX_ROUNDS) -> Dat
     Alternates large-star and small-star steps (Kiveris et al., "Connected
     components in MapReduce and beyond", 2014) until the link set stops
     changing; at that point every component is a star around its least
-    node.  Each round is checkpointed.
+    node.  Each round (one large-star and one small-star step) is checkpointed.
     """
     nodes = segment_endpoints(segments).select("segment_id").distinct()
     edges = cut_lineage(link_edges(segments).select(F.col("src").alias("u"), F.col("dst").alias("v")))
     previous = _fingerprint(edges)
     for _ in range(max_rounds):
-        edges = cut_lineage(small_star(cut_lineage(large_star(edges))))
+        edges = cut_lineage(small_star(large_star(edges)))
         current = _fingerprint(edges)
         if current == previous:
             break

@@ -96,11 +96,20 @@ def endpoint_gaps(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> Da
         pick("s1", "s2").alias("segment_a"), pick("k1", "k2").alias("kind_a"),
         pick("s2", "s1").alias("segment_b"), pick("k2", "k1").alias("kind_b"),
         "distance_m", pick("p1", "p2").alias("pa"), pick("p2", "p1").alias("pb"))
+    return gap_locations(out)
+
+
+def gap_locations(pairs: DataFrame) -> DataFrame:
+    """Add the two-point geometry and its planar midpoint as WKT to endpoint pairs.
+
+    ``pairs`` carries the endpoints as ``pa`` and ``pb``; the midpoint is the
+    plain mean of the longitudes and of the latitudes, rounded to 8 decimals.
+    """
     mid_lon = (F.col("pa.lon") + F.col("pb.lon")) / 2.0
     mid_lat = (F.col("pa.lat") + F.col("pb.lat")) / 2.0
-    return out.select("segment_a", "kind_a", "segment_b", "kind_b", "distance_m",
-                      point_wkt(mid_lon, mid_lat, 8).alias("position_wkt"),
-                      F.array("pa", "pb").alias("geom"))
+    return pairs.select("segment_a", "kind_a", "segment_b", "kind_b", "distance_m",
+                        point_wkt(mid_lon, mid_lat, 8).alias("position_wkt"),
+                        F.array("pa", "pb").alias("geom"))
 
 
 def gap_counts_by_type_pair(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> DataFrame:

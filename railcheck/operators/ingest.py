@@ -49,25 +49,54 @@ def clean_geometry(features: DataFrame) -> DataFrame:
     return features.withColumn("geometry", cleaned)
 
 
+def filter_by_tags(features: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Rows whose tag ``key`` has one of ``values`` exactly (case-sensitive, no trimming)."""
+    return features.where(tag(key).isin(values))
+
+
+def filter_geometry_type(features: DataFrame, types: list[str]) -> DataFrame:
+    """Rows with a non-NULL geometry of one of ``types``."""
+    return features.where(F.col("geometry").isNotNull() & F.col("geometry.type").isin(types))
+
+
 def railway_track_features(features: DataFrame) -> DataFrame:
     """Rows tagged as one of the four track values with line geometry (case-sensitive)."""
-    return features.where(tag("railway").isin(TRACK_VALUES) & F.col("geometry").isNotNull()
-                          & F.col("geometry.type").isin(TRACK_TYPES))
+    return filter_geometry_type(filter_by_tags(features, "railway", TRACK_VALUES), TRACK_TYPES)
 
 
 def station_point_features(features: DataFrame) -> DataFrame:
     """Rows tagged ``railway=station`` or ``halt`` with point geometry (case-sensitive)."""
-    return features.where(tag("railway").isin(STATION_VALUES) & F.col("geometry").isNotNull()
-                          & F.col("geometry.type").isin(STATION_TYPES))
+    return filter_geometry_type(filter_by_tags(features, "railway", STATION_VALUES), STATION_TYPES)
+
+
+def explode_lines(features: DataFrame) -> DataFrame:
+    """One row per geometry part, ``part_index`` from 0; empty or NULL part lists give none."""
+    return (features.select("element_type", "osm_id", "version", "tags",
+                            F.posexplode(F.col("geometry.parts")).alias("part_index", "line"))
+            .withColumn("part_index", F.col("part_index").cast("int")))
 
 
 def explode_track_lines(features: DataFrame) -> DataFrame:
     """One row per part of each track feature, with ``part_index`` from 0."""
-    return (railway_track_features(features)
-            .select("element_type", "osm_id", "version", tag("railway").alias("railway_type"),
-                    tag("name").alias("name"), F.posexplode(F.col("geometry.parts")).alias("part_index", "line"))
-            .select("element_type", "osm_id", "version", F.col("part_index").cast("int"),
-                    "railway_type", "name", "line"))
+    return (explode_lines(railway_track_features(features))
+            .select("element_type", "osm_id", "version", "part_index", tag("railway").alias("railway_type"),
+                    tag("name").alias("name"), "line"))
+
+
+def to_segments(lines: DataFrame) -> DataFrame:
+    """Project exploded lines into the segments schema (without ids).
+
+    ``railway_type`` defaults to ``unknown`` per row when the tag is missing,
+    ``name`` to NULL, and ``osm_id`` stays NULL when the input has none.
+    Parts with an invalid vertex get a NULL ``geom``.
+    """
+    osm_id = F.col("osm_id") if "osm_id" in lines.columns else F.lit(None).cast("long")
+    if "railway_type" in lines.columns:
+        rtype, name = F.col("railway_type"), F.col("name")
+    else:
+        rtype, name = tag("railway"), tag("name")
+    return lines.select("*", osm_id.alias("_osm"), F.coalesce(rtype, F.lit("unknown")).alias("_type"),
+                        name.alias("_name"), clean_line(F.col("line")).alias("_geom"))
 
 
 def latest_versions(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
@@ -92,11 +121,10 @@ def features_to_segments(features: DataFrame) -> DataFrame:
     ``geom`` is NULL for a part with an invalid vertex; such rows are loaded,
     not rejected.
     """
-    parts = explode_track_lines(latest_features(features))
+    parts = to_segments(explode_track_lines(latest_features(features)))
     numbered = assign_ids(parts, [F.col("element_type"), F.col("osm_id"), F.col("part_index")], "segment_id")
-    return numbered.select("segment_id", "osm_id",
-                           F.coalesce(F.col("railway_type"), F.lit("unknown")).alias("railway_type"),
-                           "name", clean_line(F.col("line")).alias("geom"))
+    return numbered.select("segment_id", F.col("_osm").alias("osm_id"), F.col("_type").alias("railway_type"),
+                           F.col("_name").alias("name"), F.col("_geom").alias("geom"))
 
 
 def station_point(geometry: Column) -> Column:
@@ -105,12 +133,16 @@ def station_point(geometry: Column) -> Column:
     return F.when(valid_point(p), p)
 
 
+def to_stations(points: DataFrame) -> DataFrame:
+    """Project point features into the stations schema (without ids); the station/halt distinction is dropped."""
+    return points.select("*", tag("name").alias("_name"), station_point(F.col("geometry")).alias("_geom"))
+
+
 def features_to_stations(features: DataFrame) -> DataFrame:
     """Latest station and halt points as the stations table, with stable ids."""
-    points = station_point_features(latest_features(features))
+    points = to_stations(station_point_features(latest_features(features)))
     numbered = assign_ids(points, [F.col("element_type"), F.col("osm_id")], "station_id")
-    return numbered.select("station_id", "osm_id", tag("name").alias("name"),
-                           station_point(F.col("geometry")).alias("geom"))
+    return numbered.select("station_id", "osm_id", F.col("_name").alias("name"), F.col("_geom").alias("geom"))
 
 
 def load_rejects(features: DataFrame) -> DataFrame:
