@@ -186,3 +186,38 @@ SELECT CAST(floor((geom[1].lon + geom[2].lon) / 2 * 10) AS BIGINT) AS cell_x,
        count(*) AS gap_count, min(distance_m) AS min_distance_m
 FROM g GROUP BY 1, 2
 """
+
+
+def endpoint_gap_count(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> DataFrame:
+    """The number of rows :func:`endpoint_gaps` returns, without building them.
+
+    For every close pair of distinct points (p, q), the endpoint pairs are
+    all combinations of an endpoint on p with an endpoint on q: cnt(p) x
+    cnt(q), less the combinations where both ends belong to one segment
+    (a segment whose start is on one point and its end on the other).  A
+    junction with a very large number of endpoints therefore adds one
+    multiplication, not that many rows.  One row, ``hit_count``.
+    """
+    ends = cut_lineage(with_point_key(segment_endpoints(segments)))
+    counts = ends.groupBy("klon", "klat").agg(F.count(F.lit(1)).alias("n"))
+    points = counts.select("klon", "klat")
+    x, y, z = ecef(F.col("klon"), F.col("klat"))
+    pairs = close_point_pairs(cut_lineage(points.select("klon", "klat", x.alias("x"), y.alias("y"), z.alias("z"))),
+                              threshold_m).select("alon", "alat", "blon", "blat")
+    na = counts.select(F.col("klon").alias("alon"), F.col("klat").alias("alat"), F.col("n").alias("na"))
+    nb = counts.select(F.col("klon").alias("blon"), F.col("klat").alias("blat"), F.col("n").alias("nb"))
+    products = pairs.join(na, ["alon", "alat"]).join(nb, ["blon", "blat"]).select(
+        (F.col("na") * F.col("nb")).alias("v"))
+    starts = ends.where(F.col("kind") == "start").select("segment_id", F.col("klon").alias("slon"),
+                                                          F.col("klat").alias("slat"))
+    stops = ends.where(F.col("kind") == "end").select("segment_id", F.col("klon").alias("elon"),
+                                                       F.col("klat").alias("elat"))
+    spans = starts.join(stops, "segment_id")
+    forward = spans.join(pairs, (F.col("slon") == F.col("alon")) & (F.col("slat") == F.col("alat"))
+                         & (F.col("elon") == F.col("blon")) & (F.col("elat") == F.col("blat")))
+    backward = spans.join(pairs, (F.col("elon") == F.col("alon")) & (F.col("elat") == F.col("alat"))
+                          & (F.col("slon") == F.col("blon")) & (F.col("slat") == F.col("blat")))
+    # One aggregate over signed contributions: +cnt(p)cnt(q) per point pair,
+    # -1 per segment spanning a pair by itself.
+    own = forward.select(F.lit(-1).cast("long").alias("v")).unionByName(backward.select(F.lit(-1).cast("long").alias("v")))
+    return products.unionByName(own).agg(F.coalesce(F.sum("v"), F.lit(0)).cast("long").alias("hit_count"))

@@ -122,7 +122,7 @@ def station_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = read_segments(spark, data_dir)
     stations = read_stations(spark, data_dir)
-    return report.qa_summary(gap_ops.endpoint_gaps(segments, 5.0), dup.duplicate_pair_count(segments),
+    return report.qa_summary(gap_ops.endpoint_gap_count(segments, 5.0), dup.duplicate_pair_count(segments),
                              nearest.nearest_track_distance(stations, segments), 50.0)
 
 

@@ -101,3 +101,32 @@ def test_endpoints_and_dangling_match_sql(spark, small_dir):
 def test_plan_has_no_cartesian_product(spark, small_dir):
     plan = gap_ops.endpoint_gaps(read_segments(spark, small_dir), 5.0)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_gap_count_without_expansion(spark, odd_dir):
+    segs = read_segments(spark, odd_dir)
+    assert gap_ops.endpoint_gap_count(segs, 5.0).first()["hit_count"] == gap_ops.endpoint_gaps(segs, 5.0).count()
+
+
+def test_busy_junction(spark):
+    """Many segments ending on one point next to another busy point."""
+    rows = [(i, [(7.0, 51.0), (7.0 + 0.001 * (i + 1), 51.001)]) for i in range(30)]
+    rows += [(100 + i, [(7.00003, 51.0), (7.0 - 0.001 * (i + 1), 50.999)]) for i in range(20)]
+    rows.append((200, [(7.0, 51.0), (7.00003, 51.0)]))     # spans the two points by itself
+    df = segments_df(spark, rows)
+    n = gap_ops.endpoint_gaps(df, 5.0).count()
+    assert n == 31 * 21 - 1
+    assert gap_ops.endpoint_gap_count(df, 5.0).first()["hit_count"] == n
+
+
+@pytest.mark.parametrize("query", ["gaps", "duplicates", "nearest", "components"])
+def test_spatial_plans_have_no_nested_loops(spark, small_dir, query):
+    from railcheck.operators import components, duplicates, nearest
+    from railcheck.sources.tables import read_stations
+    segs = read_segments(spark, small_dir)
+    df = {"gaps": lambda: gap_ops.endpoint_gaps(segs, 5.0),
+          "duplicates": lambda: duplicates.duplicate_segments(segs),
+          "nearest": lambda: nearest.nearest_track_distance(read_stations(spark, small_dir), segs),
+          "components": lambda: components.link_edges(segs)}[query]()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
