@@ -16,7 +16,7 @@ B = A * (1 - FL)
 
 
 def vincenty(l1, p1, l2, p2):
-    """Vincenty's inverse formula, iterated to convergence (test reference only)."""
+    """Vincenty's inverse formula, iterated to convergence (an independent check, tests only)."""
     L = np.radians(l2 - l1)
     u1, u2 = np.arctan((1 - FL) * np.tan(np.radians(p1))), np.arctan((1 - FL) * np.tan(np.radians(p2)))
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
