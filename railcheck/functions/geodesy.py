@@ -19,7 +19,6 @@ Method
 
 from __future__ import annotations
 
-import math
 from typing import Tuple
 
 from pyspark.sql import Column, DataFrame
