@@ -27,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "railcheck",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
+        # Remove checkpoint files of iterative jobs once nothing references them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in extra_conf.items():
         builder = builder.config(key.replace("__", "."), value)
