@@ -65,3 +65,65 @@ def plain_decimal_sql(x: str, scale: int = 8) -> str:
 
 def point_wkt_sql(lon: str, lat: str, scale: int = 8) -> str:
     return f"('POINT(' || {plain_decimal_sql(lon, scale)} || ' ' || {plain_decimal_sql(lat, scale)} || ')')"
+
+
+def nearest_track_sql() -> str:
+    """Brute-force nearest-track distance per station (every station against every edge), as SQL text.
+
+    Same geometry as the Spark job (foot of the perpendicular on the great
+    circle of the edge, else the nearer end) but no blocking at all.
+    Columns: station_id, name, distance_m, geom, segment_id (least id within 1 mm).
+    """
+    usable = usable_line_sql("geom")
+    valid = valid_sql("geom.lon", "geom.lat")
+
+    def unit(lon: str, lat: str, prefix: str) -> str:
+        return (f"cos(radians({lat})) * cos(radians({lon})) AS {prefix}x, "
+                f"cos(radians({lat})) * sin(radians({lon})) AS {prefix}y, sin(radians({lat})) AS {prefix}z")
+
+    ex1, ey1, ez1 = ecef_sql("plon", "plat")
+    ex2, ey2, ez2 = ecef_sql("tlon", "tlat")
+    longd = distance_sql("plon", "plat", "tlon", "tlat")
+    return f"""
+WITH st AS (SELECT station_id, name, geom, geom.lon AS plon, geom.lat AS plat FROM rail_stations
+            WHERE geom IS NOT NULL AND {valid}),
+sg AS (SELECT segment_id, geom FROM track_segments WHERE {usable}),
+e0 AS (SELECT segment_id, CASE WHEN len(geom) = 1 THEN [[geom[1], geom[1]]]
+                              ELSE list_transform(list_zip(geom[1:len(geom) - 1], geom[2:]), lambda z: [z[1], z[2]]) END AS es
+       FROM sg),
+e1 AS (SELECT segment_id, unnest(es) AS uv FROM e0),
+e AS (SELECT segment_id, uv[1].lon AS ulon, uv[1].lat AS ulat, uv[2].lon AS vlon, uv[2].lat AS vlat,
+             {unit('uv[1].lon', 'uv[1].lat', 'u')}, {unit('uv[2].lon', 'uv[2].lat', 'v')} FROM e1),
+en AS (SELECT *, uy * (vz - uz) - uz * (vy - uy) AS rx, uz * (vx - ux) - ux * (vz - uz) AS ry,
+              ux * (vy - uy) - uy * (vx - ux) AS rz FROM e),
+ek AS (SELECT *, sqrt(rx * rx + ry * ry + rz * rz) AS nl FROM en),
+ex AS (SELECT *, CASE WHEN nl > 0 THEN rx / nl ELSE 0 END AS nx, CASE WHEN nl > 0 THEN ry / nl ELSE 0 END AS ny,
+              CASE WHEN nl > 0 THEN rz / nl ELSE 0 END AS nz FROM ek),
+sp AS (SELECT station_id, plon, plat, {unit('plon', 'plat', 'p')} FROM st),
+pr AS (SELECT sp.station_id, sp.plon, sp.plat, ex.segment_id, ex.ulon, ex.ulat, ex.vlon, ex.vlat,
+              px, py, pz, ux, uy, uz, vx, vy, vz, nx, ny, nz, nl,
+              (px * nx + py * ny + pz * nz) AS pn FROM sp, ex),
+fo AS (SELECT *, px - pn * nx AS qx, py - pn * ny AS qy, pz - pn * nz AS qz FROM pr),
+fl AS (SELECT *, sqrt(qx * qx + qy * qy + qz * qz) AS ql FROM fo),
+ft AS (SELECT *, CASE WHEN ql > 0 THEN qx / ql END AS fx, CASE WHEN ql > 0 THEN qy / ql END AS fy,
+              CASE WHEN ql > 0 THEN qz / ql END AS fz FROM fl),
+ins AS (SELECT *, coalesce(nl > 0 AND ql > 1e-12
+          AND ((uy * fz - uz * fy) * nx + (uz * fx - ux * fz) * ny + (ux * fy - uy * fx) * nz) >= 0
+          AND ((fy * vz - fz * vy) * nx + (fz * vx - fx * vz) * ny + (fx * vy - fy * vx) * nz) >= 0, false) AS inside,
+          ((px - ux) * (px - ux) + (py - uy) * (py - uy) + (pz - uz) * (pz - uz))
+            <= ((px - vx) * (px - vx) + (py - vy) * (py - vy) + (pz - vz) * (pz - vz)) AS near_u FROM ft),
+tg AS (SELECT station_id, segment_id, plon, plat,
+              CASE WHEN inside THEN degrees(atan2(fy, fx)) WHEN near_u THEN ulon ELSE vlon END AS tlon,
+              CASE WHEN inside THEN degrees(atan2(fz, sqrt(fx * fx + fy * fy))) WHEN near_u THEN ulat ELSE vlat END AS tlat
+       FROM ins),
+te AS (SELECT *, {ex1} AS ax, {ey1} AS ay, {ez1} AS az, {ex2} AS bx, {ey2} AS b_y, {ez2} AS bz FROM tg),
+tc AS (SELECT *, sqrt((ax - bx) * (ax - bx) + (ay - b_y) * (ay - b_y) + (az - bz) * (az - bz)) AS c FROM te),
+dd AS MATERIALIZED (SELECT station_id, segment_id,
+              CASE WHEN c <= 100000 THEN 2 * {MEAN_RADIUS!r} * asin(least(c / (2 * {MEAN_RADIUS!r}), 1.0))
+                   ELSE {longd} END AS d FROM tc),
+best AS (SELECT station_id, min(d) AS distance_m FROM dd GROUP BY station_id),
+pick AS (SELECT dd.station_id, min(dd.segment_id) AS segment_id FROM dd JOIN best USING (station_id)
+         WHERE dd.d <= best.distance_m + 0.001 GROUP BY dd.station_id)
+SELECT r.station_id, r.name, best.distance_m, r.geom, pick.segment_id
+FROM rail_stations r LEFT JOIN best USING (station_id) LEFT JOIN pick USING (station_id)
+"""
