@@ -36,7 +36,7 @@ def test_validation_matches_sql(spark, odd_dir, name):
 def test_station_names_compare_loosely():
     # Composed and decomposed umlauts, case and trailing space (made-up names).
     assert validation.name_key("Ulmbach Hbf ") == validation.name_key("ulmbach hbf")
-    assert validation.name_key("Mühlhagen") == validation.name_key("Mühlhagen")
+    assert validation.name_key("M\u00fchlhagen") == validation.name_key("Mu\u0308hlhagen")
     assert validation.name_key("GROSSHEIM") == validation.name_key("Großheim")
 
 
@@ -81,3 +81,30 @@ def test_misspelt_types_are_normalised(spark):
     got = {r["segment_id"]: (r["suggested_type"], r["method"]) for r in
            predict.predict_railway_type(df, use_model=False).collect()}
     assert got == {1: ("rail", "spelling"), 2: ("light_rail", "spelling")}
+
+
+def test_near_duplicate_blocking_loses_nothing(spark, small_dir):
+    """All pairs compared directly (loose 50 m box prefilter only) give the same pairs as the blocked join."""
+    import itertools
+
+    segs = read_segments(spark, small_dir)
+    lines = {}
+    for r in segs.collect():
+        g = r["geom"]
+        if g and all(p is not None and p["lon"] is not None and p["lat"] is not None
+                     and abs(p["lon"]) <= 180 and abs(p["lat"]) <= 90 for p in g):
+            pts = [(p["lon"], p["lat"]) for p in g]
+            if len(set(pts)) >= 2:
+                lines[r["segment_id"]] = pts
+    box = {k: (min(x for x, _ in v), min(y for _, y in v), max(x for x, _ in v), max(y for _, y in v))
+           for k, v in lines.items()}
+    want = set()
+    for a, b in itertools.combinations(sorted(lines), 2):
+        if max(abs(p - q) for p, q in zip(box[a], box[b])) > 0.0005:
+            continue
+        la, lb = lines[a], lines[b]
+        d = hausdorff_m([p[0] for p in la], [p[1] for p in la], [p[0] for p in lb], [p[1] for p in lb], 1.01)
+        if d <= 1.0:
+            want.add((a, b))
+    got = {(r["segment_a"], r["segment_b"]) for r in near_duplicates.near_duplicate_segments(segs, 1.0).collect()}
+    assert got == want
