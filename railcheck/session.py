@@ -62,7 +62,10 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
     digest of it, so stateful outputs (stream checkpoints, merged stores) of
     different inputs never mix.  ``railcheck.output.dir`` overrides the base.
     """
-    base = spark.conf.get("railcheck.output.dir", None) or os.path.join(shared_dir(spark), "railcheck-output")
+    # The configured folder, not the context's own checkpoint subfolder (which
+    # carries a per-application id), so a restarted job finds its saved progress.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    base = spark.conf.get("railcheck.output.dir", None) or os.path.join(configured, "railcheck-output")
     if source is not None:
         name = f"{name}-{hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]}"
     return os.path.join(base, name)
