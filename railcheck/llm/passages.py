@@ -13,7 +13,7 @@ The work takes two passes over the texts:
    Neighbouring windows mostly share an anchor, so far fewer phrases than
    windows need counting.
 2. Only windows estimated to repeat are shuffled and grouped exactly, by
-   128 bits of hash.  An estimate that is too high costs time, not
+   96 bits of hash.  An estimate that is too high costs time, not
    correctness.
 
 The sketch has a fixed size (``SKETCH_BITS``), so it is safe to broadcast;
@@ -123,12 +123,12 @@ def _windows(window: int, bits: int, sketch):
     def settled(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         low, high, doc, start = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((start, doc, low))
-        low, high, doc, start = low[order], high[order], doc[order], start[order]
+        before, after = order[:-1], order[1:]
         again = np.zeros(len(low), bool)
-        again[1:] = (low[1:] == low[:-1]) & (high[1:] == high[:-1]) & ((doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
+        again[after] = (low[after] == low[before]) & (high[after] == high[before]) & ((doc[after] != doc[before]) | (start[after] != start[before]))
         # Settled rows need no company, so their keys are spread.
         low = np.where(again, mix(doc.astype(np.uint64) * np.uint64(1 << 20) + start.astype(np.uint64)), low)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (low.view(np.int64), high.view(np.int64), doc, start, again)], ["low", "high", "doc", "start", "again"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (low.view(np.int64), high, doc, start, again)], ["low", "high", "doc", "start", "again"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, held, count = sketch.value, [], 0
@@ -144,7 +144,7 @@ def _windows(window: int, bits: int, sketch):
                 if not len(at):
                     continue
                 text = words.text_of()[at]
-                held.append((sequence_hashes(words.hash, window, 1)[at], sequence_hashes(words.hash, window, 2)[at],
+                held.append((sequence_hashes(words.hash, window, 1)[at], (sequence_hashes(words.hash, window, 2)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                              ids[texts.first_row + text].astype(np.int64), (at - words.bounds[text]).astype(np.int32)))
                 count += len(at)
                 if count >= _HELD_WINDOWS:
@@ -212,7 +212,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, sketch
     spark = docs.sparkSession
     texts = docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long").alias("doc"))
     sketch = spark.sparkContext.broadcast(repeated_cells(texts.select("text"), window, sketch_bits))
-    windows = texts.mapInArrow(_windows(window, sketch_bits, sketch), "low long, high long, doc long, start int, again boolean")
+    windows = texts.mapInArrow(_windows(window, sketch_bits, sketch), "low long, high int, doc long, start int, again boolean")
     place = F.rank().over(Window.partitionBy("low", "high").orderBy("doc", "start"))
     later = (windows.withColumn("place", place).where("again or place > 1")
              .groupBy("doc").agg(F.collect_set("start").alias("_window_starts")).withColumnRenamed("doc", "_window_doc"))
