@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .passages import remove_repeated_passages
+from .quality import fit_quality, score_quality
+
+#: Documents that score lower count as poor.
+QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per document, words removed as repeats, and a digest of the words kept."""
     cut = remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of good quality for every document, learned from labels outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    network = fit_quality(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return (score_quality(docs, network)
+            .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")))
