@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontaminate import find_leaks
 from .passages import remove_repeated_passages
 from .quality import fit_quality, score_quality
 
@@ -34,3 +35,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     network = fit_quality(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
     return (score_quality(docs, network)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id and the share of the item's shingles present."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
