@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .endpoints import segment_endpoints, with_point_key
 
-MAX_ROUNDS = 200
-
 
 def link_edges(segments: DataFrame) -> DataFrame:
     """``src, dst`` links, both directions, from each endpoint to its point's least segment."""
@@ -63,26 +61,32 @@ def _fingerprint(edges: DataFrame):
     return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
 
-def network_components(segments: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``segment_id, component_id`` for every usable segment.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of the links ``u, v``: the least node it is connected to.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected
     components in MapReduce and beyond", 2014) until the link set stops
     changing; at that point every component is a star around its least
     node.  Each round (one large-star and one small-star step) is checkpointed.
+    Self-links and links with a NULL end are ignored.
     """
-    nodes = segment_endpoints(segments).select("segment_id").distinct()
-    edges = cut_lineage(link_edges(segments).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    edges = cut_lineage(_symmetric(links.select("u", "v")))
     previous = _fingerprint(edges)
-    for _ in range(max_rounds):
+    while previous[0]:
         edges = cut_lineage(small_star(large_star(edges)))
         current = _fingerprint(edges)
         if current == previous:
             break
         previous = current
-    roots = edges.groupBy("u").agg(F.min("v").alias("m"))
-    return (nodes.join(roots, nodes["segment_id"] == roots["u"], "left")
-            .select("segment_id", F.least(F.col("segment_id"), F.coalesce("m", "segment_id")).alias("component_id")))
+    return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root")).select("node", F.least("node", "root").alias("root"))
+
+
+def network_components(segments: DataFrame) -> DataFrame:
+    """``segment_id, component_id`` for every usable segment: its connected piece's least segment."""
+    nodes = segment_endpoints(segments).select("segment_id").distinct()
+    found = connected_components(link_edges(segments).select(F.col("src").alias("u"), F.col("dst").alias("v")))
+    return (nodes.join(found, nodes["segment_id"] == found["node"], "left")
+            .select("segment_id", F.coalesce("root", "segment_id").alias("component_id")))
 
 
 def component_summary(segments: DataFrame) -> DataFrame:
