@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .decontaminate import find_leaks
 from .passages import remove_repeated_passages
 from .quality import fit_quality, score_quality
+from .similar import similar_groups
 
 #: Documents that score lower count as poor.
 QUALITY_THRESHOLD = 0.3
@@ -40,3 +41,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id and the share of the item's shingles present."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return similar_groups(_table(spark, data_dir, "documents"))

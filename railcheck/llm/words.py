@@ -152,3 +152,41 @@ def inside(bounds: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, bool)
     ends = np.repeat(bounds[1:], np.diff(bounds))
     return np.arange(total - n + 1) + n <= ends[:total - n + 1]
+
+
+@dataclass
+class ShingleSets:
+    """Shingle hashes of some texts; those of text i are ``hashes[bounds[i]:bounds[i + 1]]``."""
+
+    first_row: int
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def shingle_sets(column: pa.Array, size: int, distinct: bool = True) -> Iterator[ShingleSets]:
+    """Hashed shingles of ``size`` words (A-Z read as a-z) of every text, in runs of texts.
+
+    A text of fewer words has its whole word sequence as its one shingle.
+    ``distinct`` sorts a text's hashes and keeps each once.
+    """
+    for texts in text_slices(column):
+        words = split_words(texts, lower=True)
+        counts = np.diff(words.bounds)
+        real = inside(words.bounds, size)
+        hashes = sequence_hashes(words.hash, size)[real]
+        text = words.text_of()[:len(real)][real]
+        for n in range(1, size):
+            short = np.flatnonzero(counts == n)
+            if len(short):
+                hashes = np.append(hashes, sequence_hashes(words.hash, n, seed=100 + n)[words.bounds[short]])
+                text = np.append(text, short)
+        if distinct:
+            order = np.lexsort((hashes, text))
+            text, hashes = text[order], hashes[order]
+            new = np.ones(len(text), bool)
+            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+            text, hashes = text[new], hashes[new]
+        else:
+            order = np.argsort(text, kind="stable")
+            text, hashes = text[order], hashes[order]
+        yield ShingleSets(texts.first_row, hashes, np.searchsorted(text, np.arange(len(texts) + 1)))
