@@ -43,6 +43,10 @@ _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
 #: Documents of a group that are compared with each other in one go.
 _BLOCK = 1024
+#: Rows that a task compares together.
+_HELD_BYTES = 24 << 20
+#: Bits of the table that tells which documents take part in the exact comparison.
+_LISTED_BITS = 24
 
 
 def _frequency_cell(hashes: np.ndarray) -> np.ndarray:
@@ -129,30 +133,34 @@ def _prefixes(size: int, percent: int, classes):
                 keep = first[text] & (place < (sizes - (percent * sizes + 99) // 100 + 1)[text])
                 text = text[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(place[keep].astype(np.int32))],
-                    ["shingle", "doc", "place"])
+                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(place[keep].astype(np.int32)), pa.array(sizes[text].astype(np.int32))],
+                    ["shingle", "doc", "place", "size"])
 
     return run
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches cut at group ends, with the group number of each row; rows come sorted by the first ``keys`` columns."""
-    rest = None
-    for batch in batches:
-        if rest is not None:
-            batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
-        if not batch.num_rows:
-            continue
+    """Larger batches cut at group ends, with each row's group number; rows come sorted by the first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+
+    def joined(last: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
         new = np.zeros(batch.num_rows, bool)
         for k in range(keys):
             key = batch.column(k).to_numpy()
             new[1:] |= key[1:] != key[:-1]
-        last = int(np.flatnonzero(new)[-1]) if new.any() else 0
-        rest = batch.slice(last)
-        if last:
-            yield batch.slice(0, last), np.cumsum(new[:last])
-    if rest is not None and rest.num_rows:
-        yield rest, np.zeros(rest.num_rows, np.int64)
+        end = batch.num_rows if last else int(np.flatnonzero(new)[-1]) if new.any() else 0
+        held[:] = [batch.slice(end)] if end < batch.num_rows else []
+        if end:
+            yield batch.slice(0, end), np.cumsum(new[:end])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(x.nbytes for x in held) > _HELD_BYTES:
+            yield from joined(False)
+    if held:
+        yield from joined(True)
 
 
 def _near_rows(group: np.ndarray, part: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -230,13 +238,13 @@ def _candidates(percent: int):
     return run
 
 
-def _verify(percent: int):
+def _verify(shingle_words: int, percent: int):
     """Task: exact links among the documents of candidate groups, each pair counted at most once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, group in _whole_groups(batches, 3):
             block, doc = batch.column(3).to_numpy(), batch.column(4).to_numpy()
-            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(5)]
+            sets = [x for part in shingle_sets(batch.column(5), shingle_words) for x in np.split(part.hashes, part.bounds[1:-1])]
             size = np.array([len(x) for x in sets])
             bounds = np.concatenate([[0], np.cumsum(size)])
             sketch = _sketches(np.concatenate(sets), bounds).view(np.uint64)
@@ -281,6 +289,28 @@ def _in_blocks(rows: DataFrame, key: str, *columns: str | Column) -> DataFrame:
             .select(key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", *columns))
 
 
+def _listed(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose ``doc`` is not in ``candidates``.
+
+    A bit table of fixed size travels to the tasks, so that a following join
+    moves few texts of documents that take no part.
+    """
+    cell = F.col("doc").bitwiseXOR(F.shiftrightunsigned("doc", _LISTED_BITS)).bitwiseAND(F.lit((1 << _LISTED_BITS) - 1))
+    bits = np.zeros(1 << (_LISTED_BITS - 3), np.uint8)
+    rows = (candidates.select(cell.alias("cell")).groupBy(F.shiftright("cell", 3).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1, cast(cell & 7 as int))")).alias("bits")).toPandas())
+    bits[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(int)
+    sent = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc = batch.column("doc").to_numpy().view(np.uint64)
+            cells = ((doc ^ (doc >> np.uint64(_LISTED_BITS))) & np.uint64((1 << _LISTED_BITS) - 1)).astype(np.int64)
+            yield batch.filter(pa.array(sent.value[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1))
+
+    return texts.mapInArrow(run, texts.schema)
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -298,24 +328,20 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
     texts = texts.where("text is not null and doc is not null")
     classes = spark.sparkContext.broadcast(commonness(shingle_frequencies(texts.select("text"), size)))
-    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, place int")
-    met = prefixes.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("holders > 1").drop("holders")
+    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, place int, size int")
+    # Of the documents that meet on a shingle, sorted by size, one is left out if neither neighbour is near in size.
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    met = (prefixes.select("*", F.lag("size").over(by_size).alias("less"), F.lead("size").over(by_size).alias("more"))
+           .where(f"100 * less >= {percent} * size or 100 * size >= {percent} * more").select("shingle", "doc", "place"))
     met = met.join(measured.select("doc", "size", "sketch"), "doc")
     met = _in_blocks(met, "shingle", "doc", "place", "size", "sketch")
     near = (met.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
             .mapInArrow(_candidates(percent), "u long, v long"))
     candidates = connected_components(near).withColumnRenamed("root", "team").withColumnRenamed("node", "doc")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in shingle_sets(batch.column(0), size):
-                rows = slice(part.first_row, part.first_row + len(part.bounds) - 1)
-                own = [x.tobytes() for x in np.split(part.hashes, part.bounds[1:-1])]
-                yield pa.RecordBatch.from_arrays([batch.column(1)[rows], batch.column(2)[rows], pa.array(own, pa.binary())], ["team", "doc", "shingles"])
-
-    teams = (texts.join(candidates, "doc").select("text", "team", "doc").mapInArrow(sets, "team long, doc long, shingles binary"))
-    links = (_in_blocks(teams, "team", "doc", "shingles").repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
-             .mapInArrow(_verify(percent), "u long, v long"))
+    teams = _listed(texts, candidates).join(candidates, "doc")
+    links = (_in_blocks(teams, "team", "doc", "text").repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
+             .mapInArrow(_verify(size, percent), "u long, v long"))
     copies = members.where("doc <> same").select(F.col("doc").alias("u"), F.col("same").alias("v"))
     joined = connected_components(links.unionByName(copies))
     return (members.join(joined, members["doc"] == joined["node"], "left")
