@@ -41,6 +41,7 @@ PERCENT = 80
 _FREQUENCY_BITS = 18
 _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
+_EXACT_SKETCH_WORDS = 64
 #: Documents of a group that are compared with each other in one go.
 _BLOCK = 1024
 #: Rows that a task compares together.
@@ -86,12 +87,12 @@ def commonness(frequencies: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(np.maximum(frequencies / usual, 1))).astype(np.int8)
 
 
-def _sketches(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of 512 cells, for each document."""
-    bits = mix(hashes + np.uint64(99)) >> np.uint64(55)
-    cells = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (64 * _SKETCH_WORDS) + bits.astype(np.int64)
-    odd = np.bincount(cells, minlength=(len(bounds) - 1) * 64 * _SKETCH_WORDS).astype(np.uint8) & 1
-    return np.packbits(odd).reshape(-1, 8 * _SKETCH_WORDS)
+def _sketches(hashes: np.ndarray, bounds: np.ndarray, words: int = _SKETCH_WORDS) -> np.ndarray:
+    """Parity of the number of shingles in each of ``64 * words`` cells, for each document."""
+    bits = mix(hashes + np.uint64(99)) % np.uint64(64 * words)
+    cells = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (64 * words) + bits.astype(np.int64)
+    odd = np.bincount(cells, minlength=(len(bounds) - 1) * 64 * words).astype(np.uint8) & 1
+    return np.packbits(odd).reshape(-1, 8 * words)
 
 
 def _measure(size: int):
@@ -247,7 +248,7 @@ def _verify(shingle_words: int, percent: int):
             sets = [x for part in shingle_sets(batch.column(5), shingle_words) for x in np.split(part.hashes, part.bounds[1:-1])]
             size = np.array([len(x) for x in sets])
             bounds = np.concatenate([[0], np.cumsum(size)])
-            sketch = _sketches(np.concatenate(sets), bounds).view(np.uint64)
+            sketch = _sketches(np.concatenate(sets), bounds, _EXACT_SKETCH_WORDS).view(np.uint64)
             root = list(range(len(doc)))
 
             def top(x: int) -> int:
@@ -329,10 +330,13 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     texts = texts.where("text is not null and doc is not null")
     classes = spark.sparkContext.broadcast(commonness(shingle_frequencies(texts.select("text"), size)))
     prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, place int, size int")
-    # Of the documents that meet on a shingle, sorted by size, one is left out if neither neighbour is near in size.
-    by_size = Window.partitionBy("shingle").orderBy("size")
-    met = (prefixes.select("*", F.lag("size").over(by_size).alias("less"), F.lead("size").over(by_size).alias("more"))
-           .where(f"100 * less >= {percent} * size or 100 * size >= {percent} * more").select("shingle", "doc", "place"))
+    # Of two linked documents the smaller one shares a shingle of the shorter index prefix with the larger one's
+    # prefix.  A row stays if a smaller document of near size is indexed here, or if it is indexed and a larger one follows.
+    by_size = Window.partitionBy("shingle").orderBy("size", "doc")
+    indexed = F.expr(f"place <= size - ceil(2 * {percent} * size / {100 + percent})")
+    smaller = F.last(F.when(indexed, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    met = (prefixes.select("*", indexed.alias("indexed"), smaller.alias("smaller"), F.lead("size").over(by_size).alias("larger"))
+           .where(f"100 * smaller >= {percent} * size or indexed and 100 * size >= {percent} * larger").select("shingle", "doc", "place"))
     met = met.join(measured.select("doc", "size", "sketch"), "doc")
     met = _in_blocks(met, "shingle", "doc", "place", "size", "sketch")
     near = (met.repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
