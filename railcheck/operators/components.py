@@ -36,8 +36,8 @@ def link_edges(segments: DataFrame) -> DataFrame:
 
 def _symmetric(pairs: DataFrame) -> DataFrame:
     """Both directions of every link, without self-links or repeats."""
-    one = pairs.where(F.col("u") != F.col("v"))
-    return one.unionByName(one.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    ends = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    return pairs.where(F.col("u") != F.col("v")).select(F.inline(ends)).distinct()
 
 
 def large_star(edges: DataFrame) -> DataFrame:
