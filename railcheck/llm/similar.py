@@ -43,7 +43,7 @@ _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
 _EXACT_SKETCH_WORDS = 64
 #: Documents of a group that are compared with each other in one go.
-_BLOCK = 1024
+_BLOCK = 4096
 #: Rows that a task compares together.
 _HELD_BYTES = 24 << 20
 #: Bits of the table that tells which documents take part in the exact comparison.
@@ -343,8 +343,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
             .mapInArrow(_candidates(percent), "u long, v long"))
     candidates = connected_components(near).withColumnRenamed("root", "team").withColumnRenamed("node", "doc")
 
-    teams = _listed(texts, candidates).join(candidates, "doc")
-    links = (_in_blocks(teams, "team", "doc", "text").repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
+    teams = (_listed(texts, candidates).join(_in_blocks(candidates, "team", "doc"), "doc")
+             .select("team", "low", "high", "block", "doc", "text"))
+    links = (teams.repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
              .mapInArrow(_verify(size, percent), "u long, v long"))
     copies = members.where("doc <> same").select(F.col("doc").alias("u"), F.col("same").alias("v"))
     joined = connected_components(links.unionByName(copies))
