@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from .decontaminate import find_leaks
 from .passages import remove_repeated_passages
 from .quality import fit_quality, score_quality
+from .pieces import decode_pieces, encode_texts
+from .shards import assign_shards
 from .similar import similar_groups
 
 #: Documents that score lower count as poor.
@@ -46,3 +48,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return similar_groups(_table(spark, data_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    coded = decode_pieces(encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")))
+    # The model writes the space mark for a space, so a mark in the text itself comes back as a space.
+    same = F.col("decoded") == F.translate("text", "\u2581", " ")
+    return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a reproducible shuffle with equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    sized = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(sized, ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -109,7 +109,7 @@ class Pieces:
             x_from = right[i + 1][1] if i + 1 < len(right) else -np.inf
             for j, (y, y_end) in enumerate(left):
                 y_from = left[j + 1][1] if j + 1 < len(left) else -np.inf
-                if x_from < y_end and y_from < x_end:
+                if x_from <= y_end and y_from < x_end:
                     rank = self.rank.get(x + y, np.inf)
                     if rank < x_end and rank <= y_end and rank < np.inf:
                         return False
