@@ -41,9 +41,9 @@ PERCENT = 80
 _FREQUENCY_BITS = 18
 _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
-_EXACT_SKETCH_WORDS = 64
+_EXACT_SKETCH_WORDS = 32
 #: Documents of a group that are compared with each other in one go.
-_BLOCK = 4096
+_BLOCK = 16384
 #: Rows that a task compares together.
 _HELD_BYTES = 24 << 20
 #: Bits of the table that tells which documents take part in the exact comparison.
@@ -167,7 +167,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tupl
 def _near_rows(group: np.ndarray, part: np.ndarray, size: np.ndarray, sketch: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows of a group that pass the length and suffix filters, by their distance in rows.
 
-    Yields the rows and the number of differing sketch bits.  In groups of two
+    Yields the rows and the number of differing bits.  In groups of two
     blocks only rows of different blocks are compared.
     """
     ends = np.searchsorted(group, group, "right")
@@ -239,6 +239,15 @@ def _candidates(percent: int):
     return run
 
 
+def _linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are similar enough."""
+    if len(one) > len(two):
+        one, two = two, one
+    at = np.searchsorted(two, one)
+    shared = int((two[np.minimum(at, len(two) - 1)] == one).sum())
+    return 100 * shared >= percent * (len(one) + len(two) - shared)
+
+
 def _verify(shingle_words: int, percent: int):
     """Task: exact links among the documents of candidate groups, each pair counted at most once."""
 
@@ -249,31 +258,21 @@ def _verify(shingle_words: int, percent: int):
             size = np.array([len(x) for x in sets])
             bounds = np.concatenate([[0], np.cumsum(size)])
             sketch = _sketches(np.concatenate(sets), bounds, _EXACT_SKETCH_WORDS).view(np.uint64)
-            root = list(range(len(doc)))
-
-            def top(x: int) -> int:
-                while root[x] != x:
-                    root[x] = x = root[root[x]]
-                return x
-
-            near = list(_near_rows(group, block, size, sketch, percent))
-            if not near:
-                continue
-            a, b, apart = (np.concatenate(x) for x in zip(*near))
-            for k in np.argsort(apart, kind="stable"):
-                x, y = top(a[k]), top(b[k])
-                if x == y:
-                    continue
-                one, two = sets[a[k]], sets[b[k]]
-                if len(one) > len(two):
-                    one, two = two, one
-                at = np.searchsorted(two, one)
-                shared = int((two[np.minimum(at, len(two) - 1)] == one).sum())
-                if 100 * shared >= percent * (len(one) + len(two) - shared):
-                    root[max(x, y)] = min(x, y)
-            ends = np.array([top(x) for x in range(len(doc))])
-            moved = ends != np.arange(len(doc))
-            yield _link_batch(doc[moved], doc[ends[moved]])
+            root = np.arange(len(doc))
+            for a, b, _ in _near_rows(group, block, size, sketch, percent):
+                open_ = np.flatnonzero(root[a] != root[b])
+                for one, two in zip(a[open_].tolist(), b[open_].tolist()):
+                    x, y = one, two
+                    while root[x] != x:
+                        x = root[x]
+                    while root[y] != y:
+                        y = root[y]
+                    if x != y and _linked(sets[one], sets[two], percent):
+                        root[max(x, y)] = min(x, y)
+                while (root[root] != root).any():
+                    root = root[root]
+            moved = root != np.arange(len(doc))
+            yield _link_batch(doc[moved], doc[root[moved]])
 
     return run
 
