@@ -24,16 +24,18 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
 #: Characters of text whose distinct words are encoded together.
-_BATCH_CHARS = 16_000_000
+_BATCH_CHARS = 6_000_000
 
 
 def default_model() -> str:
@@ -55,10 +57,14 @@ class Pieces:
         size = model.get_piece_size()
         self.texts = [model.id_to_piece(i) for i in range(size)]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.control = {i for i in range(size) if model.is_control(i) or model.is_unknown(i)}
-        ids = {self.texts[i]: i for i in range(size) if i not in self.control and not (model.is_byte(i) or model.is_unused(i))}
+        control = {i for i in range(size) if model.is_control(i) or model.is_unknown(i)}
+        ids = {self.texts[i]: i for i in range(size) if i not in control and not (model.is_byte(i) or model.is_unused(i))}
         if any(_MARK in text.lstrip(_MARK) for text in ids):
             raise ValueError("pieces with a space mark after another character are not supported")
+        spelled = [b"" if i in control else text.replace(_MARK, " ").encode() for i, text in enumerate(self.texts)]
+        for byte, i in enumerate(self.byte_ids):
+            spelled[i] = bytes([byte])
+        self.spelled = pa.array(spelled, pa.binary())
         self.ids, self.rank = ids, {text: -model.get_score(i) for text, i in ids.items()}
         line = "" if any("\n" in text for text in ids) else "\n"
         self.words = re.compile(f"{_MARK}*[^{_MARK}{line}]+|{_MARK}+" + (f"|{line}" if line else ""))
@@ -181,7 +187,7 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     at, end, ids = np.append(at, bare), np.append(end, bare + 1), np.append(ids, -1 - codes[bare].astype(np.int64))
     # Edges by how far from the word's start they end; those of one distance cannot depend on each other.
     distance = end - word_start[at]
-    order = np.argsort(distance, kind="stable")
+    order = np.argsort(distance.astype(np.uint16) if lengths.max() < 1 << 16 else distance, kind="stable")
     at, end, ids = at[order], end[order], ids[order]
     cuts = np.searchsorted(distance[order], np.arange(1, lengths.max() + 2))
     best, before = np.zeros(len(codes) + 1, np.int64), np.full(len(codes) + 1, -1)
@@ -192,18 +198,19 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
         ok = np.append(np.flatnonzero(first), later[pieces.apart(best[start[later]], own[later])])
         best[end[low:high][ok]] = own[ok]
         before[end[low:high][ok]] = start[ok]
-    # ``best`` and ``before`` are indexed by end, which a following word's start never overwrites: its edges end later.
-    path, place = [], []
-    word, here = np.arange(len(words)), bounds[1:].copy()
+    # A word's end is no end of an edge of the next word, so one array serves all words.
+    path, word, here = [], np.arange(len(words)), bounds[1:].copy()
     while len(word):
-        path.append(np.stack([word, best[here]]))
-        place.append(here)
+        path.append((word, best[here]))
         here = before[here]
         going = here > bounds[:-1][word]
         word, here = word[going], here[going]
-    word, ids = np.concatenate(path, 1)
-    order = np.lexsort((np.concatenate(place), word))
-    word, ids = word[order], ids[order]
+    counts = np.bincount(np.concatenate([w for w, _ in path]), minlength=len(words))
+    ends = np.cumsum(counts)
+    ids = np.empty(ends[-1], np.int64)
+    for k, (word, own) in enumerate(path):
+        ids[ends[word] - 1 - k] = own
+    word = np.repeat(np.arange(len(words)), counts)
     if (ids < 0).any():
         as_bytes = {c: [pieces.byte_ids[b] for b in chr(-1 - c).encode()] for c in np.unique(ids[ids < 0]).tolist()}
         sizes = np.ones(len(ids), np.int64)
@@ -220,18 +227,14 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
 
 def encode(texts: list[str | None], pieces: Pieces) -> pa.ListArray:
     """Piece ids of every text; NULL stays NULL and an empty text has none."""
-    index: dict[str, int] = {}
-    number = index.setdefault
-    numbers, counts = [], []
-    for text in texts:
-        words = pieces.words.findall(_MARK + text.replace(" ", _MARK)) if text else []
-        numbers.extend([number(w, len(index)) for w in words])
-        counts.append(len(words))
+    split = [pieces.words.findall(_MARK + text.replace(" ", _MARK)) if text else [] for text in texts]
+    counts = [len(words) for words in split]
+    index = {word: k for k, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
     if not index:
         ids, sizes = np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
     else:
         own, bounds = encode_words(list(index), pieces)
-        used = np.array(numbers)
+        used = np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64, sum(counts))
         lengths = np.diff(bounds)[used]
         ends = np.cumsum(lengths)
         ids = own[np.repeat(bounds[used] - (ends - lengths), lengths) + np.arange(ends[-1])]
@@ -241,60 +244,59 @@ def encode(texts: list[str | None], pieces: Pieces) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=mask)
 
 
-def decode(ids: list[int], pieces: Pieces) -> str:
-    """The text of piece ids; runs of byte pieces are read as UTF-8, control pieces are silent."""
-    out = bytearray()
-    from_byte = _byte_values(pieces)
-    for i in ids:
-        if i in from_byte:
-            out.append(from_byte[i])
-        elif i not in pieces.control:
-            out += pieces.texts[i].replace(_MARK, " ").encode()
-    return out.decode("utf-8", "replace").removeprefix(" ")
+def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The text of each list of piece ids; runs of byte pieces are read as UTF-8, control pieces are silent."""
+    parts = pieces.spelled.take(ids.flatten())
+    offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), parts), b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+    # The space mark that was put before the first word.
+    texts = pc.replace_substring_regex(texts, r"\A ", "")
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
 
 
-def _byte_values(pieces: Pieces) -> dict[int, int]:
-    return {i: b for b, i in enumerate(pieces.byte_ids)}
-
-
-def _with_column(df: DataFrame, name: str, kind, convert) -> DataFrame:
-    df = df.drop(name)
-    out = StructType([*df.schema.fields, StructField(name, kind)])
+def _mapped(df: DataFrame, fields: list[StructField], convert) -> DataFrame:
+    """``df`` with more columns, which ``convert`` makes from a batch."""
+    out = StructType([*df.schema.fields, *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns, made in convert(batch):
-                yield pa.RecordBatch.from_arrays([*columns, made], out.names)
+            for part, made in convert(batch):
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], out.names)
 
     return df.mapInArrow(run, out)
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, name: str = "pieces") -> DataFrame:
-    """``docs`` with the piece ids of ``text`` in the array column ``name`` (replaced if it exists).
+def encode_texts(docs: DataFrame, model: str | None = None, name: str = "pieces", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of ``text`` in the array column ``name``.
 
-    A NULL text has NULL ids.  The model file must be readable on every
-    worker; it defaults to the one in TOKENIZER_DIR.
+    ``decoded`` names a further column for the text that the ids stand for,
+    to check a round trip.  Existing columns of these names are replaced.  A
+    NULL text has NULL ids.  The model file must be readable on every worker;
+    it defaults to the one in TOKENIZER_DIR.
     """
-    path, at = model or default_model(), docs.drop(name).columns.index("text")
+    path, docs = model or default_model(), docs.drop(name, *filter(None, [decoded]))
+    at = docs.columns.index("text")
+    fields = [StructField(name, ArrayType(IntegerType()))] + [StructField(decoded, StringType())] * (decoded is not None)
 
     def convert(batch: pa.RecordBatch):
         pieces, low = load_pieces(path), 0
-        texts = batch.column(at).to_pylist()
-        sizes = np.cumsum([len(t or "") for t in texts])
-        while low < len(texts):
-            high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + _BATCH_CHARS, "right")))
-            yield [c.slice(low, high - low) for c in batch.columns], encode(texts[low:high], pieces)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        while low < batch.num_rows:
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _BATCH_CHARS, "right")))
+            part = batch.slice(low, high - low)
+            ids = encode(part.column(at).to_pylist(), pieces)
+            yield part, [ids] + [decode(ids, pieces)] * (decoded is not None)
             low = high
 
-    return _with_column(docs, name, ArrayType(IntegerType()), convert)
+    return _mapped(docs, fields, convert)
 
 
 def decode_pieces(df: DataFrame, column: str = "pieces", model: str | None = None, name: str = "decoded") -> DataFrame:
     """``df`` with the text of the piece ids in ``column``; NULL stays NULL."""
-    path, at = model or default_model(), df.drop(name).columns.index(column)
-
-    def convert(batch: pa.RecordBatch):
-        pieces = load_pieces(path)
-        yield batch.columns, pa.array([None if ids is None else decode(ids, pieces) for ids in batch.column(at).to_pylist()], pa.string())
-
-    return _with_column(df, name, StringType(), convert)
+    path, df = model or default_model(), df.drop(name)
+    at = df.columns.index(column)
+    return _mapped(df, [StructField(name, StringType())], lambda batch: [(batch, [decode(batch.column(at), load_pieces(path))])])
