@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontaminate import find_leaks
+from .fingerprints import edit_likeness
+from .main_text import extract_main_text
 from .passages import remove_repeated_passages
 from .quality import fit_quality, score_quality
-from .pieces import decode_pieces, encode_texts
+from .pieces import encode_texts
 from .shards import assign_shards
 from .similar import similar_groups
 
@@ -52,7 +54,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to the same text."""
-    coded = decode_pieces(encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text")))
+    coded = encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), decoded="decoded")
     # The model writes the space mark for a space, so a mark in the text itself comes back as a space.
     same = F.col("decoded") == F.translate("text", "\u2581", " ")
     return coded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", same.alias("round_trip"))
@@ -65,3 +67,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return assign_shards(sized, ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how near those of an edited copy and of the next document are."""
+    return edit_likeness(_table(spark, data_dir, "documents"))
