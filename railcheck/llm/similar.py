@@ -5,7 +5,7 @@ five-word shingles (A-Z read as a-z) is at least 0.8.  A document with fewer
 words has its whole word sequence as its one shingle.  Links are found by
 prefix filtering:
 
-1. A frequency table of all shingles puts rare ones first.  In that order two
+1. Frequency tables of all shingles and words put rare shingles first.  In that order two
    linked documents must share a shingle among the first ``n - ceil(0.8 n) + 1``
    of each, so documents are joined on those prefix shingles only, and
    shingles from passages that many documents share stay out of the join.
@@ -32,7 +32,7 @@ from pyspark.sql import Window
 
 from ..operators.components import connected_components
 from ..session import cut_lineage
-from .words import mix, shingle_sets
+from .words import inside, mix, sequence_hashes, shingle_sets, split_words, text_slices, word_cells
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -54,16 +54,20 @@ def _frequency_cell(hashes: np.ndarray) -> np.ndarray:
     return (mix(hashes + np.uint64(77)) >> np.uint64(64 - _FREQUENCY_BITS)).astype(np.int64)
 
 
-def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
-    """How many document shingles of the one-column table fall in each cell."""
+def frequencies(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles and words of the one-column table fall in each cell of two tables."""
+    cells, words = 1 << _FREQUENCY_BITS, 1 << 16
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << _FREQUENCY_BITS, np.uint32)
+        total = np.zeros(cells + words, np.uint32)
         for batch in batches:
-            for part in shingle_sets(batch.column(0), size, distinct=False):
-                cells += np.bincount(_frequency_cell(part.hashes), minlength=len(cells)).astype(np.uint32)
-        if cells.any():
-            yield pa.RecordBatch.from_arrays([pa.array(range(_FREQUENCY_BANDS), pa.int32()), pa.array([x.tobytes() for x in np.split(cells, _FREQUENCY_BANDS)], pa.binary())], ["band", "counts"])
+            for part in text_slices(batch.column(0)):
+                own = split_words(part, lower=True)
+                total[:cells] += np.bincount(_frequency_cell(sequence_hashes(own.hash, size)[inside(own.bounds, size)]), minlength=cells).astype(np.uint32)
+                total[cells:] += np.bincount(word_cells(own.hash), minlength=words).astype(np.uint32)
+        if total.any():
+            parts = [x.tobytes() for x in np.split(total, _FREQUENCY_BANDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(_FREQUENCY_BANDS), pa.int32()), pa.array(parts, pa.binary())], ["band", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -71,28 +75,33 @@ def shingle_frequencies(texts: DataFrame, size: int) -> np.ndarray:
             for band, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 total[band] = total.get(band, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
         if total:
-            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.astype(np.float32).tobytes() for x in total.values()], pa.binary())], ["band", "counts"])
+            parts = [x.astype(np.float32).tobytes() for x in total.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(parts, pa.binary())], ["band", "counts"])
 
     schema = "band int, counts binary"
     rows = texts.mapInArrow(count, schema).repartition("band").mapInArrow(merge, schema).collect()
-    out = np.zeros((_FREQUENCY_BANDS, (1 << _FREQUENCY_BITS) // _FREQUENCY_BANDS), np.float32)
+    out = np.zeros((_FREQUENCY_BANDS, (cells + words) // _FREQUENCY_BANDS), np.float32)
     for row in rows:
         out[row.band] = np.frombuffer(row.counts, np.float32)
-    return out.ravel()
+    return out.ravel()[:cells], out.ravel()[cells:]
 
 
-def commonness(frequencies: np.ndarray) -> np.ndarray:
-    """Frequency classes, doubling from class to class; cells of usual load are class 0."""
-    usual = max(1.0, float(np.median(frequencies)))
-    return np.floor(np.log2(np.maximum(frequencies / usual, 1))).astype(np.int8)
+def commonness(shingles: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of shingle cells, doubling above the usual load, and the commonness of word cells in eighths of a doubling."""
+    usual = max(1.0, float(np.median(shingles)))
+    return np.floor(np.log2(np.maximum(shingles / usual, 1))).astype(np.int64), np.round(8 * np.log2(words + 1)).astype(np.int64)
 
 
 def _sketches(hashes: np.ndarray, bounds: np.ndarray, words: int = _SKETCH_WORDS) -> np.ndarray:
     """Parity of the number of shingles in each of ``64 * words`` cells, for each document."""
-    bits = mix(hashes + np.uint64(99)) % np.uint64(64 * words)
-    cells = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (64 * words) + bits.astype(np.int64)
-    odd = np.bincount(cells, minlength=(len(bounds) - 1) * 64 * words).astype(np.uint8) & 1
-    return np.packbits(odd).reshape(-1, 8 * words)
+    out = np.zeros((len(bounds) - 1, 8 * words), np.uint8)
+    for low in range(0, len(out), 512):
+        own = bounds[low:low + 513]
+        bits = mix(hashes[own[0]:own[-1]] + np.uint64(99)) % np.uint64(64 * words)
+        cells = np.repeat(np.arange(len(own) - 1), np.diff(own)) * (64 * words) + bits.astype(np.int64)
+        odd = np.bincount(cells, minlength=(len(own) - 1) * 64 * words).astype(np.uint8) & 1
+        out[low:low + 512] = np.packbits(odd).reshape(-1, 8 * words)
+    return out
 
 
 def _measure(size: int):
@@ -115,18 +124,23 @@ def _measure(size: int):
 
 
 def _prefixes(size: int, percent: int, classes):
-    """Task: the prefix shingles of every document; of equal sets in a slice only the first speaks."""
+    """Task: the prefix shingles of every document, each with the size of its set and its place in it.
+
+    Size and place share one number, ``size << 32 | place``.  Of equal sets in a
+    slice only the first speaks.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = classes.value
+        passages, words = classes.value
         for batch in batches:
             ids = batch.column(1).to_numpy(zero_copy_only=False)
-            for part in shingle_sets(batch.column(0), size):
+            for part in shingle_sets(batch.column(0), size, words):
                 sizes = np.diff(part.bounds)
                 if not len(part.hashes):
                     continue
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                hashes = part.hashes[np.lexsort((common[_frequency_cell(part.hashes)], text))]
+                # Shingles of common passages last, then those of common words; equals stay in order of hash.
+                hashes = part.hashes[np.lexsort((part.commonness + (passages[_frequency_cell(part.hashes)] << 12), text))]
                 place = np.arange(len(text)) - part.bounds[:-1][text]
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(part.hashes), dtype=np.uint64)])
                 first = np.zeros(len(sizes), bool)
@@ -134,8 +148,8 @@ def _prefixes(size: int, percent: int, classes):
                 keep = first[text] & (place < (sizes - (percent * sizes + 99) // 100 + 1)[text])
                 text = text[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(place[keep].astype(np.int32)), pa.array(sizes[text].astype(np.int32))],
-                    ["shingle", "doc", "place", "size"])
+                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(sizes[text] << 32 | place[keep])],
+                    ["shingle", "doc", "standing"])
 
     return run
 
@@ -155,10 +169,12 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tupl
         if end:
             yield batch.slice(0, end), np.cumsum(new[:end])
 
+    key = lambda batch, row: [batch.column(k)[row] for k in range(keys)]
     for batch in batches:
         if batch.num_rows:
             held.append(batch)
-        if sum(x.nbytes for x in held) > _HELD_BYTES:
+        # Nothing can leave before the first group held has ended.
+        if held and sum(x.nbytes for x in held) > _HELD_BYTES and key(held[0], 0) != key(held[-1], -1):
             yield from joined(False)
     if held:
         yield from joined(True)
@@ -327,11 +343,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
     members = measured.drop("sketch").join(equal, ["low", "high"], "left").select("doc", "size", "same")
 
     texts = texts.where("text is not null and doc is not null")
-    classes = spark.sparkContext.broadcast(commonness(shingle_frequencies(texts.select("text"), size)))
-    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, place int, size int")
+    classes = spark.sparkContext.broadcast(commonness(*frequencies(texts.select("text"), size)))
+    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, standing long")
     # Of two linked documents the smaller one shares a shingle of the shorter index prefix with the larger one's
     # prefix.  A row stays if a smaller document of near size is indexed here, or if it is indexed and a larger one follows.
-    by_size = Window.partitionBy("shingle").orderBy("size", "doc")
+    by_size = Window.partitionBy("shingle").orderBy("standing", "doc")
+    prefixes = prefixes.withColumns({"size": F.shiftright("standing", 32), "place": F.col("standing").bitwiseAND(F.lit((1 << 32) - 1))})
     indexed = F.expr(f"place <= size - ceil(2 * {percent} * size / {100 + percent})")
     smaller = F.last(F.when(indexed, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     met = (prefixes.select("*", indexed.alias("indexed"), smaller.alias("smaller"), F.lead("size").over(by_size).alias("larger"))

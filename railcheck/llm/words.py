@@ -161,13 +161,20 @@ class ShingleSets:
     first_row: int
     hashes: np.ndarray
     bounds: np.ndarray
+    commonness: np.ndarray | None = None
 
 
-def shingle_sets(column: pa.Array, size: int, distinct: bool = True) -> Iterator[ShingleSets]:
+def word_cells(hashes: np.ndarray, bits: int = 16) -> np.ndarray:
+    """A cell of a table of ``2 ** bits`` for each word."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def shingle_sets(column: pa.Array, size: int, word_commonness: np.ndarray | None = None) -> Iterator[ShingleSets]:
     """Hashed shingles of ``size`` words (A-Z read as a-z) of every text, in runs of texts.
 
-    A text of fewer words has its whole word sequence as its one shingle.
-    ``distinct`` sorts a text's hashes and keeps each once.
+    A text of fewer words has its whole word sequence as its one shingle.  The
+    hashes of a text are sorted and distinct.  With a table of word
+    commonness by cell, a shingle's commonness is the sum over its words.
     """
     for texts in text_slices(column):
         words = split_words(texts, lower=True)
@@ -180,13 +187,14 @@ def shingle_sets(column: pa.Array, size: int, distinct: bool = True) -> Iterator
             if len(short):
                 hashes = np.append(hashes, sequence_hashes(words.hash, n, seed=100 + n)[words.bounds[short]])
                 text = np.append(text, short)
-        if distinct:
-            order = np.lexsort((hashes, text))
-            text, hashes = text[order], hashes[order]
-            new = np.ones(len(text), bool)
-            new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
-            text, hashes = text[new], hashes[new]
-        else:
-            order = np.argsort(text, kind="stable")
-            text, hashes = text[order], hashes[order]
-        yield ShingleSets(texts.first_row, hashes, np.searchsorted(text, np.arange(len(texts) + 1)))
+        order = np.lexsort((hashes, text))
+        text, hashes = text[order], hashes[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+        text, hashes = text[new], hashes[new]
+        common = None
+        if word_commonness is not None:
+            own = np.concatenate([np.zeros(1, np.int64), np.cumsum(word_commonness[word_cells(words.hash)], dtype=np.int64)])
+            sums = (own[size:] - own[:-size])[:len(real)][real] if len(real) else own[:0]
+            common = np.append(sums, np.zeros(len(order) - len(sums), np.int64))[order][new]
+        yield ShingleSets(texts.first_row, hashes, np.searchsorted(text, np.arange(len(texts) + 1)), common)
