@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import output_dir
 from .decontaminate import find_leaks
 from .fingerprints import edit_likeness
 from .main_text import extract_main_text
@@ -13,6 +16,7 @@ from .quality import fit_quality, score_quality
 from .pieces import encode_texts
 from .shards import assign_shards
 from .similar import similar_groups
+from .warc import read_archives, write_archives
 
 #: Documents that score lower count as poor.
 QUALITY_THRESHOLD = 0.3
@@ -78,3 +82,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and how near those of an edited copy and of the next document are."""
     return edit_likeness(_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives in the shared output folder and list the records read back."""
+    folder = f"{output_dir(spark, 'page-archives', data_dir)}/{uuid.uuid4().hex}"
+    return read_archives(write_archives(_table(spark, data_dir, "pages"), folder), folder).drop("payload")

@@ -35,7 +35,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
 #: Characters of text whose distinct words are encoded together.
-_BATCH_CHARS = 6_000_000
+_BATCH_CHARS = 4_000_000
 
 
 def default_model() -> str:
