@@ -41,7 +41,7 @@ PERCENT = 80
 _FREQUENCY_BITS = 18
 _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
-_EXACT_SKETCH_WORDS = 32
+_EXACT_SKETCH_WORDS = 16
 #: Documents of a group that are compared with each other in one go.
 _BLOCK = 16384
 #: Rows that a task compares together.
@@ -124,11 +124,7 @@ def _measure(size: int):
 
 
 def _prefixes(size: int, percent: int, classes):
-    """Task: the prefix shingles of every document, each with the size of its set and its place in it.
-
-    Size and place share one number, ``size << 32 | place``.  Of equal sets in a
-    slice only the first speaks.
-    """
+    """Task: the prefix shingles of every document; of equal sets in a slice only the first speaks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages, words = classes.value
@@ -148,8 +144,8 @@ def _prefixes(size: int, percent: int, classes):
                 keep = first[text] & (place < (sizes - (percent * sizes + 99) // 100 + 1)[text])
                 text = text[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(sizes[text] << 32 | place[keep])],
-                    ["shingle", "doc", "standing"])
+                    [pa.array(hashes[keep].view(np.int64)), pa.array(ids[part.first_row + text].astype(np.int64)), pa.array(place[keep].astype(np.int32)), pa.array(sizes[text].astype(np.int32))],
+                    ["shingle", "doc", "place", "size"])
 
     return run
 
@@ -159,13 +155,17 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tupl
     held: list[pa.RecordBatch] = []
 
     def joined(last: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        batch = held[0]
+        if len(held) > 1:
+            batch = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        held.clear()
         new = np.zeros(batch.num_rows, bool)
         for k in range(keys):
             key = batch.column(k).to_numpy()
             new[1:] |= key[1:] != key[:-1]
         end = batch.num_rows if last else int(np.flatnonzero(new)[-1]) if new.any() else 0
-        held[:] = [batch.slice(end)] if end < batch.num_rows else []
+        if end < batch.num_rows:
+            held.append(batch.slice(end))
         if end:
             yield batch.slice(0, end), np.cumsum(new[:end])
 
@@ -267,10 +267,15 @@ def _linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 def _verify(shingle_words: int, percent: int):
     """Task: exact links among the documents of candidate groups, each pair counted at most once."""
 
+    def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with each text's shingle hashes in its place."""
+        sets = [x.tobytes() for part in shingle_sets(batch.column(5), shingle_words) for x in np.split(part.hashes, part.bounds[1:-1])]
+        return pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sets, pa.large_binary())], batch.schema.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, group in _whole_groups(batches, 3):
+        for batch, group in _whole_groups(map(hashed, batches), 3):
             block, doc = batch.column(3).to_numpy(), batch.column(4).to_numpy()
-            sets = [x for part in shingle_sets(batch.column(5), shingle_words) for x in np.split(part.hashes, part.bounds[1:-1])]
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(5)]
             size = np.array([len(x) for x in sets])
             bounds = np.concatenate([[0], np.cumsum(size)])
             sketch = _sketches(np.concatenate(sets), bounds, _EXACT_SKETCH_WORDS).view(np.uint64)
@@ -344,11 +349,10 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
 
     texts = texts.where("text is not null and doc is not null")
     classes = spark.sparkContext.broadcast(commonness(*frequencies(texts.select("text"), size)))
-    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, standing long")
+    prefixes = texts.mapInArrow(_prefixes(size, percent, classes), "shingle long, doc long, place int, size int")
     # Of two linked documents the smaller one shares a shingle of the shorter index prefix with the larger one's
     # prefix.  A row stays if a smaller document of near size is indexed here, or if it is indexed and a larger one follows.
-    by_size = Window.partitionBy("shingle").orderBy("standing", "doc")
-    prefixes = prefixes.withColumns({"size": F.shiftright("standing", 32), "place": F.col("standing").bitwiseAND(F.lit((1 << 32) - 1))})
+    by_size = Window.partitionBy("shingle").orderBy("size", "doc")
     indexed = F.expr(f"place <= size - ceil(2 * {percent} * size / {100 + percent})")
     smaller = F.last(F.when(indexed, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     met = (prefixes.select("*", indexed.alias("indexed"), smaller.alias("smaller"), F.lead("size").over(by_size).alias("larger"))
