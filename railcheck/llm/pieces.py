@@ -278,9 +278,10 @@ def encode_texts(docs: DataFrame, model: str | None = None, name: str = "pieces"
     NULL text has NULL ids.  The model file must be readable on every worker;
     it defaults to the one in TOKENIZER_DIR.
     """
-    path, docs = model or default_model(), docs.drop(name, *filter(None, [decoded]))
+    more = [name] + [decoded] * (decoded is not None)
+    path, docs = model or default_model(), docs.drop(*more)
     at = docs.columns.index("text")
-    fields = [StructField(name, ArrayType(IntegerType()))] + [StructField(decoded, StringType())] * (decoded is not None)
+    fields = [StructField(column, kind) for column, kind in zip(more, (ArrayType(IntegerType()), StringType()))]
 
     def convert(batch: pa.RecordBatch):
         pieces, low = load_pieces(path), 0
@@ -289,7 +290,7 @@ def encode_texts(docs: DataFrame, model: str | None = None, name: str = "pieces"
             high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _BATCH_CHARS, "right")))
             part = batch.slice(low, high - low)
             ids = encode(part.column(at).to_pylist(), pieces)
-            yield part, [ids] + [decode(ids, pieces)] * (decoded is not None)
+            yield part, [ids] if decoded is None else [ids, decode(ids, pieces)]
             low = high
 
     return _mapped(docs, fields, convert)
