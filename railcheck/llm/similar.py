@@ -10,8 +10,8 @@ prefix filtering:
    of each, so documents are joined on those prefix shingles only, and
    shingles from passages that many documents share stay out of the join.
 2. Documents that meet there pass a length filter, a positional filter, and a
-   suffix filter: a 512-bit parity sketch per document whose differing bits
-   never exceed the number of differing shingles.
+   suffix filter: a parity sketch per document whose differing bits never
+   exceed the number of differing shingles.
 3. What is left forms candidate groups.  Inside a group each pair is counted
    exactly, once, unless links already join the two documents.
 
@@ -41,7 +41,7 @@ PERCENT = 80
 _FREQUENCY_BITS = 18
 _FREQUENCY_BANDS = 16
 _SKETCH_WORDS = 8
-_EXACT_SKETCH_WORDS = 16
+_LONG_SKETCH_WORDS = 128
 #: Documents of a group that are compared with each other in one go.
 _BLOCK = 16384
 #: Rows that a task compares together.
@@ -104,7 +104,7 @@ def _sketches(hashes: np.ndarray, bounds: np.ndarray, words: int = _SKETCH_WORDS
     return out
 
 
-def _measure(size: int):
+def _measure(size: int, words: int = _SKETCH_WORDS):
     """Task: per document its number of shingles, a 128-bit digest of the set, and the parity sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +115,7 @@ def _measure(size: int):
                     np.cumsum(mix(part.hashes + np.uint64(k + 1)), out=total[k, 1:])
                 digest = (total[:, part.bounds[1:]] - total[:, part.bounds[:-1]]).view(np.int64)
                 ids = batch.column(1)[part.first_row:part.first_row + len(part.bounds) - 1]
-                sketch = _sketches(part.hashes, part.bounds)
+                sketch = _sketches(part.hashes, part.bounds, words)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(np.diff(part.bounds)), pa.array(digest[0]), pa.array(digest[1]), pa.array([x.tobytes() for x in sketch], pa.binary())],
                     ["doc", "size", "low", "high", "sketch"])
@@ -235,14 +235,14 @@ def _binary_rows(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint64).reshape(-1, width)
 
 
-def _candidates(percent: int):
+def _candidates(percent: int, words: int = _SKETCH_WORDS):
     """Task: links that may hold, among documents that meet on a prefix shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, group in _whole_groups(batches, 3):
             block, doc, place, size = (batch.column(k).to_numpy() for k in (3, 4, 5, 6))
             found = []
-            for a, b, _ in _near_rows(group, block, size, _binary_rows(batch.column(7), _SKETCH_WORDS), percent):
+            for a, b, _ in _near_rows(group, block, size, _binary_rows(batch.column(7), words), percent):
                 # Where a pair's first common shingle stands, all others they share come later.
                 after = np.minimum(size[a] - place[a], size[b] - place[b])
                 ok = (100 + percent) * after >= percent * (size[a] + size[b])
@@ -278,7 +278,7 @@ def _verify(shingle_words: int, percent: int):
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(5)]
             size = np.array([len(x) for x in sets])
             bounds = np.concatenate([[0], np.cumsum(size)])
-            sketch = _sketches(np.concatenate(sets), bounds, _EXACT_SKETCH_WORDS).view(np.uint64)
+            sketch = _sketches(np.concatenate(sets), bounds, _LONG_SKETCH_WORDS).view(np.uint64)
             root = np.arange(len(doc))
             for a, b, _ in _near_rows(group, block, size, sketch, percent):
                 open_ = np.flatnonzero(root[a] != root[b])
@@ -363,6 +363,15 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PE
             .mapInArrow(_candidates(percent), "u long, v long"))
     candidates = connected_components(near).withColumnRenamed("root", "team").withColumnRenamed("node", "doc")
 
+    # Short sketches say little about long texts.  The few documents left are compared again with longer ones.
+    listed = _listed(texts, candidates)
+    closer = (listed.mapInArrow(_measure(size, _LONG_SKETCH_WORDS), "doc long, size long, low long, high long, sketch binary")
+              .select("doc", "size", "sketch").join(_in_blocks(candidates, "team", "doc"), "doc")
+              .select("team", "low", "high", "block", "doc", F.lit(0).alias("place"), "size", "sketch"))
+    near = (closer.repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
+            .mapInArrow(_candidates(percent, _LONG_SKETCH_WORDS), "u long, v long"))
+    candidates = connected_components(near).withColumnRenamed("root", "team").withColumnRenamed("node", "doc")
+
     teams = (_listed(texts, candidates).join(_in_blocks(candidates, "team", "doc"), "doc")
              .select("team", "low", "high", "block", "doc", "text"))
     links = (teams.repartition("team", "low", "high").sortWithinPartitions("team", "low", "high")
