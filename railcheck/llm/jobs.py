@@ -12,6 +12,7 @@ from .decontaminate import find_leaks
 from .fingerprints import edit_likeness
 from .main_text import extract_main_text
 from .passages import remove_repeated_passages
+from .pitman_yor import score_texts
 from .quality import fit_quality, score_quality
 from .pieces import encode_texts
 from .shards import assign_shards
@@ -88,3 +89,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives in the shared output folder and list the records read back."""
     folder = f"{output_dir(spark, 'page-archives', data_dir)}/{uuid.uuid4().hex}"
     return read_archives(write_archives(_table(spark, data_dir, "pages"), folder), folder).drop("payload")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned outside the held-out fold."""
+    return score_texts(_table(spark, data_dir, "documents"), _fold(10) != 0).select(
+        "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
