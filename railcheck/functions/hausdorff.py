@@ -61,26 +61,27 @@ def _seg_dist(p: np.ndarray, s0: np.ndarray, s1: np.ndarray) -> np.ndarray:
     return np.sqrt(((p[:, None, :] - foot) ** 2).sum(axis=2))
 
 
-def directed(a: np.ndarray, b: np.ndarray, cap: float, tol: float = 5e-4, max_depth: int = 40) -> float:
+def directed(a: np.ndarray, b: np.ndarray, cap: float, tol: float = 5e-4) -> float:
     """max over points of polyline ``a`` of the distance to polyline ``b`` (planar)."""
     s0, s1 = (b[:-1], b[1:]) if len(b) > 1 else (b, b)
     dv = _seg_dist(a, s0, s1)
     best = float(dv.min(axis=1).max())
     if best > cap:
         return best
-    stack = [(a[i], a[i + 1], dv[i], dv[i + 1], 0) for i in range(len(a) - 1)]
+    stack = [(a[i], a[i + 1], dv[i], dv[i + 1]) for i in range(len(a) - 1)]
     while stack:
-        p, q, dp, dq, depth = stack.pop()
+        p, q, dp, dq = stack.pop()
         bound = float(np.maximum(dp, dq).min())
-        if bound <= best + tol or depth >= max_depth:
+        # The bound exceeds the best by at most the interval's length, so halving always ends.
+        if bound <= best + tol:
             continue
         m = (p + q) / 2.0
         dm = _seg_dist(m[None, :], s0, s1)[0]
         best = max(best, float(dm.min()))
         if best > cap:
             return best
-        stack.append((p, m, dp, dm, depth + 1))
-        stack.append((m, q, dm, dq, depth + 1))
+        stack.append((p, m, dp, dm))
+        stack.append((m, q, dm, dq))
     return best
 
 

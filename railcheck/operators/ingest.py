@@ -36,7 +36,7 @@ def tag(name: str) -> Column:
 
 
 def _all_vertices_valid(geometry: Column) -> Column:
-    return F.forall(geometry["parts"], lambda part: F.coalesce(F.forall(part, valid_point), F.lit(True)))
+    return F.coalesce(F.forall(geometry["parts"], lambda part: F.coalesce(F.forall(part, valid_point), F.lit(True))), F.lit(True))
 
 
 def clean_geometry(features: DataFrame) -> DataFrame:

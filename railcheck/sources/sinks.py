@@ -82,6 +82,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """Name, size and modification time of the oldest file of a table, as text."""
+    fs, p = _fs(spark, path)
+    files = [f for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default="").__repr__()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
