@@ -35,7 +35,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
 #: Characters of text whose distinct words are encoded together.
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 2_000_000
+#: Pairs of pieces that a worker remembers.
+_KNOWN_PAIRS = 400_000
 
 
 def default_model() -> str:
@@ -126,6 +128,8 @@ class Pieces:
         plain = (left >= 0) & (right >= 0)
         codes, back = np.unique(left[plain] << 32 | right[plain], return_inverse=True)
         found, known = np.zeros(len(codes), bool), self._apart
+        if len(known) > _KNOWN_PAIRS:
+            known.clear()
         for k, code in enumerate(codes.tolist()):
             stays = known.get(code)
             if stays is None:
