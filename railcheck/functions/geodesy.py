@@ -12,9 +12,10 @@ Method
   ellipsoidal geodesic (Vincenty) within 1.1e-7 relative.
 * Longer separations (remote stations) use Lambert's closed-form formula,
   within 2e-6 relative of Vincenty at any range, with no iteration.
-* Point-to-edge distances take the foot of the perpendicular on the great
-  circle through the edge (unit sphere of geodetic latitude), clamp it to the
-  edge, and measure the station-to-foot distance on the ellipsoid.
+* An edge follows the ellipsoid in the plane through both its ends and the
+  surface normal at its middle, which stays within millimetres of the geodesic
+  over 100 km.  Point-to-edge distances take the foot of the perpendicular in
+  that plane, clamp it to the edge, and measure the distance to it.
 """
 
 from __future__ import annotations
@@ -170,15 +171,32 @@ def dot(a: Vec, b: Vec) -> Column:
     return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
 
 
-def unit_to_lon_lat(v: Vec) -> Tuple[Column, Column]:
-    """Longitude and geodetic latitude (degrees) of the direction of ``v``.
+def edge_plane(lon1: Column, lat1: Column, u: Vec, lon2: Column, lat2: Column, v: Vec) -> Vec:
+    """Normal (of any length) of the plane in which the edge u-v follows the ellipsoid.
 
-    ``atan2`` makes this exact for vectors of any length, so interpolated
-    points need no separate normalisation.
+    The plane holds both ends and the surface normal at the middle of the
+    edge.  An edge without length gives a zero vector.
     """
-    lat = F.degrees(F.atan2(v[2], F.sqrt(v[0] * v[0] + v[1] * v[1])))
-    lon = F.degrees(F.atan2(v[1], v[0]))
-    return lon, lat
+    up = tuple(a + b for a, b in zip(unit_vector(lon1, lat1), unit_vector(lon2, lat2)))
+    return cross(up, (v[0] - u[0], v[1] - u[1], v[2] - u[2]))
+
+
+def with_vector(df: DataFrame, name: str, v: Vec) -> Tuple[DataFrame, Vec]:
+    """Add a vector as three columns, so that later expressions refer to it instead of repeating it."""
+    names = [f"{name}{axis}" for axis in "xyz"]
+    return df.select("*", *[e.alias(k) for e, k in zip(v, names)]), tuple(F.col(k) for k in names)
+
+
+def with_surface_point(df: DataFrame, base: Vec, w: Vec, name: str) -> DataFrame:
+    """Add ``<name>lon, <name>lat`` (degrees) where the ray from ``base`` along ``w`` leaves the ellipsoid."""
+    def product(a: Vec, b: Vec) -> Column:
+        return (a[0] * b[0] + a[1] * b[1]) / _lit(WGS84_A ** 2) + a[2] * b[2] / _lit(WGS84_B ** 2)
+
+    df, (ww, bw, bb) = with_vector(df, f"{name}p", (product(w, w), product(base, w), product(base, base)))
+    df = df.withColumn(f"{name}s", (F.sqrt(bw * bw + ww * (_lit(1.0) - bb)) - bw) / ww)
+    df, (x, y, z) = with_vector(df, f"{name}e", tuple(b + F.col(f"{name}s") * d for b, d in zip(base, w)))
+    lat = F.degrees(F.atan2(z, _lit(1.0 - WGS84_E2) * F.sqrt(x * x + y * y)))
+    return df.select("*", F.degrees(F.atan2(y, x)).alias(f"{name}lon"), lat.alias(f"{name}lat"))
 
 
 def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out: str,
@@ -217,46 +235,31 @@ def with_point_edge_distance(df: DataFrame, p_lon: str, p_lat: str, u_lon: str,
                              v_lon: str, v_lat: str, out: str) -> DataFrame:
     """Add the least geodesic distance from point p to the edge u-v as ``out``.
 
-    The foot of the perpendicular is found on the great circle through u and
-    v (unit sphere of geodetic latitude).  The normal is u x (v - u), which
-    loses less precision for short edges.  If the projection of p lies between
-    u and v it is the nearest point; otherwise the nearer end is.  Only that
-    one point is then measured on the ellipsoid.  A zero-length edge is a
-    point.  The work is staged in helper columns (dropped again) so every
-    expression is built from column references and stays small.
+    p is projected onto the edge's plane (see :func:`edge_plane`).  If the
+    projection lies between u and v, the surface point there is the nearest
+    one; otherwise the nearer end is.  Only that one point is then measured on
+    the ellipsoid.  A zero-length edge is a point.  The work is staged in
+    helper columns (dropped again) so every expression is built from column
+    references and stays small.
     """
     c = F.col
-    pu = unit_vector(c(p_lon), c(p_lat))
-    uu = unit_vector(c(u_lon), c(u_lat))
-    vu = unit_vector(c(v_lon), c(v_lat))
-    names = ["_pe_px", "_pe_py", "_pe_pz", "_pe_ux", "_pe_uy", "_pe_uz", "_pe_vx", "_pe_vy", "_pe_vz"]
-    df = df.select("*", *[e.alias(n) for e, n in zip(pu + uu + vu, names)])
-    p = (c("_pe_px"), c("_pe_py"), c("_pe_pz"))
-    u = (c("_pe_ux"), c("_pe_uy"), c("_pe_uz"))
-    v = (c("_pe_vx"), c("_pe_vy"), c("_pe_vz"))
-    n_raw = cross(u, (v[0] - u[0], v[1] - u[1], v[2] - u[2]))
-    df = df.select("*", *[e.alias(k) for e, k in zip(n_raw, ("_pe_rx", "_pe_ry", "_pe_rz"))])
-    n_raw = (c("_pe_rx"), c("_pe_ry"), c("_pe_rz"))
-    df = df.withColumn("_pe_nl", norm3(n_raw))
+
+    df, p = with_vector(df, "_pe_p", ecef(c(p_lon), c(p_lat)))
+    df, u = with_vector(df, "_pe_u", ecef(c(u_lon), c(u_lat)))
+    df, v = with_vector(df, "_pe_v", ecef(c(v_lon), c(v_lat)))
+    df, raw = with_vector(df, "_pe_r", edge_plane(c(u_lon), c(u_lat), u, c(v_lon), c(v_lat), v))
+    df = df.withColumn("_pe_nl", norm3(raw))
     safe = F.when(c("_pe_nl") > 0, c("_pe_nl")).otherwise(_lit(1.0))
-    df = df.select("*", *[(e / safe).alias(k) for e, k in zip(n_raw, ("_pe_nx", "_pe_ny", "_pe_nz"))])
-    n = (c("_pe_nx"), c("_pe_ny"), c("_pe_nz"))
-    df = df.withColumn("_pe_pn", dot(p, n))
-    proj = (p[0] - c("_pe_pn") * n[0], p[1] - c("_pe_pn") * n[1], p[2] - c("_pe_pn") * n[2])
-    df = df.select("*", *[e.alias(k) for e, k in zip(proj, ("_pe_qx", "_pe_qy", "_pe_qz"))])
-    qr = (c("_pe_qx"), c("_pe_qy"), c("_pe_qz"))
-    df = df.withColumn("_pe_fl", norm3(qr))
-    fsafe = F.when(c("_pe_fl") > 0, c("_pe_fl")).otherwise(_lit(1.0))
-    df = df.select("*", *[(e / fsafe).alias(k) for e, k in zip(qr, ("_pe_fx", "_pe_fy", "_pe_fz"))])
-    foot = (c("_pe_fx"), c("_pe_fy"), c("_pe_fz"))
-    inside = ((c("_pe_nl") > 0) & (c("_pe_fl") > 1e-12)
-              & (dot(cross(u, foot), n) >= 0) & (dot(cross(foot, v), n) >= 0))
-    to_u = (p[0] - u[0]) ** 2 + (p[1] - u[1]) ** 2 + (p[2] - u[2]) ** 2
-    to_v = (p[0] - v[0]) ** 2 + (p[1] - v[1]) ** 2 + (p[2] - v[2]) ** 2
-    df = df.select("*", inside.alias("_pe_in"), (to_u <= to_v).alias("_pe_un"))
-    f_lon, f_lat = unit_to_lon_lat(foot)
-    t_lon = F.when(c("_pe_in"), f_lon).when(c("_pe_un"), c(u_lon)).otherwise(c(v_lon))
-    t_lat = F.when(c("_pe_in"), f_lat).when(c("_pe_un"), c(u_lat)).otherwise(c(v_lat))
+    df, n = with_vector(df, "_pe_n", tuple(e / safe for e in raw))
+    df = df.select("*", dot(p, n).alias("_pe_pn"), dot(u, n).alias("_pe_un"))
+    df, w = with_vector(df, "_pe_w", tuple(a - c("_pe_pn") * b for a, b in zip(p, n)))
+    df, base = with_vector(df, "_pe_b", tuple(c("_pe_un") * e for e in n))
+    inside = ((c("_pe_nl") > 0) & (norm3(w) > 1.0)
+              & (dot(cross(u, w), n) >= 0) & (dot(cross(w, v), n) >= 0))
+    df = df.select("*", inside.alias("_pe_in"), (chord(p, u) <= chord(p, v)).alias("_pe_first"))
+    df = with_surface_point(df, base, w, "_pe_f")
+    t_lon = F.when(c("_pe_in"), c("_pe_flon")).when(c("_pe_first"), c(u_lon)).otherwise(c(v_lon))
+    t_lat = F.when(c("_pe_in"), c("_pe_flat")).when(c("_pe_first"), c(u_lat)).otherwise(c(v_lat))
     df = df.select("*", t_lon.alias("_pe_tlon"), t_lat.alias("_pe_tlat"))
     df = with_distance(df, p_lon, p_lat, "_pe_tlon", "_pe_tlat", out)
     return df.select(*[k for k in df.columns if not k.startswith("_pe_")])

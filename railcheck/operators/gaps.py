@@ -27,6 +27,7 @@ from ..functions.geodesy import ecef, with_distance
 from ..functions.geometry import point_wkt
 from ..functions.sql_text import distance_sql, point_wkt_sql, usable_line_sql
 from ..session import cut_lineage
+from .components import connected_components
 from .endpoints import segment_endpoints, with_point_key
 
 DEFAULT_GAP_M = 5.0
@@ -112,6 +113,22 @@ def gap_locations(pairs: DataFrame) -> DataFrame:
                         F.array("pa", "pb").alias("geom"))
 
 
+def gap_chains(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> DataFrame:
+    """Gaps with the chain they belong to: gaps that share a segment, directly or through others.
+
+    One digitising error often breaks several joints in a row; a chain is
+    fixed at once.  ``chain_id`` is the least segment of the chain.
+    """
+    gaps = cut_lineage(endpoint_gaps(segments, threshold_m)
+                       .select("segment_a", "kind_a", "segment_b", "kind_b", "distance_m"))
+    found = cut_lineage(connected_components(gaps.select(F.col("segment_a").alias("u"), F.col("segment_b").alias("v"))))
+    chained = gaps.join(found.select(F.col("node").alias("segment_a"), F.col("root").alias("chain_id")), "segment_a")
+    gap_counts = chained.groupBy("chain_id").agg(F.count(F.lit(1)).alias("gap_count"))
+    sizes = found.groupBy(F.col("root").alias("chain_id")).agg(F.count(F.lit(1)).alias("segment_count"))
+    return (chained.join(gap_counts.join(sizes, "chain_id"), "chain_id")
+            .select("segment_a", "kind_a", "segment_b", "kind_b", "distance_m", "chain_id", "gap_count", "segment_count"))
+
+
 def gap_counts_by_type_pair(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> DataFrame:
     """Gap count and distance range per unordered pair of railway types."""
     gaps = endpoint_gaps(segments, threshold_m).select("segment_a", "segment_b", "distance_m")

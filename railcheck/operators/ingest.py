@@ -3,8 +3,8 @@
 Raw rows repeat, and older versions of an element can arrive after newer
 ones.  Every step here is a whole-table DataFrame job:
 
-* latest versions are one ``groupBy`` with ``max_by`` (map-side combined, so
-  an element with very many copies costs one row per task);
+* the latest version of an element is found over its key columns alone, so a
+  load shuffles tags and geometry of railway rows only;
 * tag and geometry-type filters are plain column predicates on the scan;
 * multi-part geometries become one row per part with ``posexplode``;
 * ids are assigned once, ordered by element type, OSM id and part, with the
@@ -111,20 +111,44 @@ def latest_versions(df: DataFrame, keys: list[str], columns: list[str]) -> DataF
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def latest_where(df: DataFrame, keys: list[str], wanted: Column) -> DataFrame:
+    """Highest-version rows that are ``wanted``, once each.
+
+    Every row counts when the highest version is found, so an element whose
+    newest version is no longer wanted has no row.  Only wanted rows are
+    shuffled whole, and copies are combined before that.
+    """
+    newest = df.groupBy(*keys).agg(F.max("version").alias("version"))
+    return df.where(wanted).dropDuplicates([*keys, "version"]).join(newest, [*keys, "version"]).select(df.columns)
+
+
 def latest_features(features: DataFrame) -> DataFrame:
     return latest_versions(features, ["element_type", "osm_id"], FEATURE_COLUMNS)
 
 
+def latest_railway_features(features: DataFrame) -> DataFrame:
+    """Latest rows of the elements that a load turns into segments or stations."""
+    kind = F.col("geometry.type")
+    wanted = (tag("railway").isin(TRACK_VALUES) & kind.isin(TRACK_TYPES)
+              | tag("railway").isin(STATION_VALUES) & kind.isin(STATION_TYPES))
+    return latest_where(features, ["element_type", "osm_id"], wanted)
+
+
 def features_to_segments(features: DataFrame) -> DataFrame:
-    """Latest track features as the segments table, one row per part, with stable ids.
+    """Latest track features as the segments table, one row per part, with stable ids."""
+    return segments_of(latest_railway_features(features))
+
+
+def segments_of(latest: DataFrame, *more: str) -> DataFrame:
+    """The segments table of features that are the latest already.
 
     ``geom`` is NULL for a part with an invalid vertex; such rows are loaded,
-    not rejected.
+    not rejected.  ``more`` names further columns to keep, such as ``part_index``.
     """
-    parts = to_segments(explode_track_lines(latest_features(features)))
+    parts = to_segments(explode_track_lines(latest))
     numbered = assign_ids(parts, [F.col("element_type"), F.col("osm_id"), F.col("part_index")], "segment_id")
     return numbered.select("segment_id", F.col("_osm").alias("osm_id"), F.col("_type").alias("railway_type"),
-                           F.col("_name").alias("name"), F.col("_geom").alias("geom"))
+                           F.col("_name").alias("name"), F.col("_geom").alias("geom"), *more)
 
 
 def station_point(geometry: Column) -> Column:
@@ -140,9 +164,14 @@ def to_stations(points: DataFrame) -> DataFrame:
 
 def features_to_stations(features: DataFrame) -> DataFrame:
     """Latest station and halt points as the stations table, with stable ids."""
-    points = to_stations(station_point_features(latest_features(features)))
+    return stations_of(latest_railway_features(features))
+
+
+def stations_of(latest: DataFrame, *more: str) -> DataFrame:
+    """The stations table of features that are the latest already; ``more`` names further columns to keep."""
+    points = to_stations(station_point_features(latest))
     numbered = assign_ids(points, [F.col("element_type"), F.col("osm_id")], "station_id")
-    return numbered.select("station_id", "osm_id", F.col("_name").alias("name"), F.col("_geom").alias("geom"))
+    return numbered.select("station_id", "osm_id", F.col("_name").alias("name"), F.col("_geom").alias("geom"), *more)
 
 
 def load_rejects(features: DataFrame) -> DataFrame:
@@ -174,8 +203,10 @@ def load_rejects(features: DataFrame) -> DataFrame:
     return repeats.unionByName(rejected)
 
 
-def latest_nodes(nodes: DataFrame) -> DataFrame:
-    return latest_versions(nodes, ["osm_id"], ["osm_id", "version", "edited_at", "lon", "lat", "tags"])
+def node_positions(nodes: DataFrame) -> DataFrame:
+    """``node_id, lon, lat`` of the latest version of every node."""
+    return nodes.groupBy(F.col("osm_id").alias("node_id")).agg(
+        F.max_by("lon", "version").alias("lon"), F.max_by("lat", "version").alias("lat"))
 
 
 def latest_ways(ways: DataFrame) -> DataFrame:
@@ -187,17 +218,17 @@ def _way_refs(ways: DataFrame) -> DataFrame:
                        F.posexplode("node_ids").alias("position", "node_id"))
 
 
-def assemble_ways(nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """Line features from the latest ways, resolving node references in order.
+def assemble_ways(nodes: DataFrame, ways: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Line features from the latest ways (those ``wanted``), resolving node references in order.
 
     A way needs at least two references, all resolving to a node; otherwise
     it is dropped, not bridged.  Repeated and closing references are kept.
     A junction node referenced by many ways is a skewed join key, which
     adaptive execution splits.
     """
-    w = latest_ways(ways).where(F.size("node_ids") >= 2)
-    n = latest_nodes(nodes).select(F.col("osm_id").alias("node_id"), "lon", "lat")
-    refs = _way_refs(w).join(n, "node_id")
+    w = latest_ways(ways) if wanted is None else latest_where(ways, ["osm_id"], wanted)
+    w = w.where(F.size("node_ids") >= 2)
+    refs = _way_refs(w).join(node_positions(nodes), "node_id")
     lines = (refs.groupBy("way_id")
              .agg(F.array_sort(F.collect_list(F.struct("position", "lon", "lat"))).alias("pts"),
                   F.count(F.lit(1)).alias("resolved")))

@@ -68,9 +68,11 @@ def _geometry_features(segments: DataFrame) -> DataFrame:
 
 
 def train_type_model(segments: DataFrame):
-    """Fit the fallback classifier on segments with a clean type."""
+    """Fit the fallback classifier on segments with a clean type; None if no such segment can be measured."""
     clean = segments.where(F.col("railway_type").isin(CLEAN_TYPES)).select("segment_id", "railway_type")
     data = _geometry_features(segments).join(clean, "segment_id")
+    if data.isEmpty():
+        return None
     indexer = StringIndexer(inputCol="railway_type", outputCol="label", handleInvalid="skip").fit(data)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw", outputCol="features")
@@ -111,8 +113,9 @@ def predict_railway_type(segments: DataFrame, use_model: bool = True) -> DataFra
     for rank, part in enumerate([spelled, osm_vote, nb_vote, name_vote]):
         part = part.select("segment_id", "suggested_type", "method", "confidence", F.lit(rank).alias("_rank"))
         ranked = part if ranked is None else ranked.unionByName(part)
-    if use_model:
-        model, labels = train_type_model(segments)
+    trained = train_type_model(segments) if use_model else None
+    if trained is not None:
+        model, labels = trained
         feats = _geometry_features(targets)
         scored = model.transform(feats)
         conv = IndexToString(inputCol="prediction", outputCol="suggested_type", labels=labels)

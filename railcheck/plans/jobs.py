@@ -14,14 +14,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import area_reports, areas, components, ingest, near_duplicates, predict, validation
+from ..operators import area_reports, areas, cleaning, components, ingest, near_duplicates, predict, validation
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
 from ..operators import measure, nearest, report
-from ..session import output_dir
+from ..session import cut_lineage, output_dir
 from ..sources import osm, sinks
-from ..sources.tables import read_areas, read_segments, read_stations, table_path
+from ..sources.tables import read_areas, read_segments, read_stations, read_table, table_path
 from .load import DEFAULT_PLACE
 
 
@@ -81,6 +81,10 @@ def gap_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_ops.gap_hotspots(read_segments(spark, data_dir), 5.0)
 
 
+def gap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gap_ops.gap_chains(read_segments(spark, data_dir), 5.0)
+
+
 # --- duplicates -------------------------------------------------------------
 
 def duplicate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +117,11 @@ def station_nearest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.station_nearest_segment(read_stations(spark, data_dir), read_segments(spark, data_dir))
 
 
+def station_track_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest.station_track_type_mismatch(read_stations(spark, data_dir), read_table(spark, data_dir, "station_tags"),
+                                               read_segments(spark, data_dir))
+
+
 def station_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.station_distance_quantiles(nearest_track_distance(spark, data_dir))
 
@@ -136,11 +145,25 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_segment_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect list per segment, written as a quarantine dataset and read back."""
     defects = validation.invalid_segment_geometries(read_segments(spark, data_dir))
-    path = os.path.join(output_dir(spark, "quarantine"), "invalid_segment_geometries")
+    path = os.path.join(output_dir(spark, "quarantine", data_dir), "invalid_segment_geometries")
     sinks.write_table(defects, path)
     return spark.read.parquet(path)
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.swapped_coordinates(read_segments(spark, data_dir), read_stations(spark, data_dir),
+                                        read_areas(spark, data_dir))
+
+
+def clean_track_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tracks fit for use, and those left out with their reason; returns the former."""
+    judged = cut_lineage(cleaning.judge_tracks(read_segments(spark, data_dir)))
+    out = output_dir(spark, "clean_tracks", data_dir)
+    sinks.write_table(judged.where("reason IS NOT NULL"), os.path.join(out, "quarantine.parquet"))
+    sinks.write_table(cleaning.clean_tracks(judged), os.path.join(out, "track_segments.parquet"))
+    return read_segments(spark, out)
+
+
 def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.attribute_completeness(read_segments(spark, data_dir), read_stations(spark, data_dir))
 
@@ -190,7 +213,7 @@ def features_to_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected raw rows with their reason, written as a quarantine dataset and read back."""
     rejects = ingest.load_rejects(_raw_features(spark, data_dir))
-    path = os.path.join(output_dir(spark, "quarantine"), "load_rejects")
+    path = os.path.join(output_dir(spark, "quarantine", data_dir), "load_rejects")
     sinks.write_table(rejects, path)
     return spark.read.parquet(path)
 

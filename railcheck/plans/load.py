@@ -8,14 +8,16 @@ from typing import Optional, Tuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.geometry import clean_line, valid_lon_lat
 from ..operators import areas as area_ops
 from ..operators import ingest
 from ..operators.ids import assign_ids
 from ..operators.report import load_counts
 from ..sources import sinks
+from ..sources.geojson import read_geojson
 from ..sources.osm import read_nodes, read_raw_features, read_ways
 from ..sources.tables import read_areas, table_path
-from ..session import output_dir
+from ..session import cut_lineage, output_dir
 
 DEFAULT_PLACE = "Region Mittelland"
 
@@ -24,13 +26,14 @@ def load_network(features: DataFrame, areas: Optional[DataFrame] = None,
                  place: Optional[str] = None) -> Tuple[DataFrame, DataFrame]:
     """Segments and stations from raw features, optionally for one named area.
 
-    Latest versions first, then the area filter (whole features, unclipped),
-    then the track and station projections with ids assigned once.
+    The latest railway rows pass the area filter (whole features, unclipped)
+    and are stored once; the track and station projections both read them.
     """
-    latest = ingest.latest_features(features)
+    latest = ingest.latest_railway_features(features)
     if areas is not None and place is not None:
         latest = area_ops.features_in_area(latest, areas, place)
-    return ingest.features_to_segments(latest), ingest.features_to_stations(latest)
+    latest = cut_lineage(latest)
+    return ingest.segments_of(latest), ingest.stations_of(latest)
 
 
 def _write_and_count(spark: SparkSession, segments: DataFrame, stations: DataFrame, out: str) -> DataFrame:
@@ -48,24 +51,37 @@ def run_load_network(spark: SparkSession, extract_dir: str, out: str,
     return _write_and_count(spark, segments, stations, out)
 
 
+def load_geojson(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load GeoJSON files with one feature per line; returns all loaded segments and stations.
+
+    Both tables are replaced below ``out``.  Besides their own columns they
+    name the element type, and segments the part of the feature they come from.
+    """
+    latest = cut_lineage(ingest.latest_railway_features(read_geojson(spark, path)))
+    sinks.write_network(ingest.segments_of(latest, "element_type", "part_index"), ingest.stations_of(latest, "element_type"), out)
+    segments = spark.read.parquet(os.path.join(out, "track_segments.parquet"))
+    stations = spark.read.parquet(os.path.join(out, "rail_stations.parquet"))
+    columns = ["table_name", "element_type", "osm_id", "part_index", "railway_type", "name", "geom"]
+    return segments.withColumn("table_name", F.lit("segments")).select(columns).unionByName(stations.select(
+        F.lit("stations").alias("table_name"), "element_type", "osm_id", F.lit(0).alias("part_index"),
+        F.lit(None).cast("string").alias("railway_type"), "name",
+        F.when(F.col("geom").isNotNull(), F.array("geom")).alias("geom")))
+
+
 def load_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the default area from the extract in ``data_dir`` below the shared folder."""
-    return run_load_network(spark, data_dir, output_dir(spark, "load_network"), DEFAULT_PLACE)
+    return run_load_network(spark, data_dir, output_dir(spark, "load_network", data_dir), DEFAULT_PLACE)
 
 
 def network_from_ways(nodes: DataFrame, ways: DataFrame) -> Tuple[DataFrame, DataFrame, DataFrame]:
     """Segments, stations and the ways dropped for missing nodes, from raw nodes and ways."""
-    assembled = ingest.assemble_ways(nodes, ways)
-    tracks = assembled.where(ingest.tag("railway").isin(ingest.TRACK_VALUES))
+    tracks = ingest.assemble_ways(nodes, ways, ingest.tag("railway").isin(ingest.TRACK_VALUES))
     seg = assign_ids(tracks, [F.col("osm_id")], "segment_id")
     line = F.col("geometry.parts")[0]
-    from ..functions.geometry import clean_line
     segments = seg.select("segment_id", "osm_id", ingest.tag("railway").alias("railway_type"),
                           ingest.tag("name").alias("name"), clean_line(line).alias("geom"))
-    latest_nodes = ingest.latest_nodes(nodes)
-    st = latest_nodes.where(ingest.tag("railway").isin(ingest.STATION_VALUES))
+    st = ingest.latest_where(nodes, ["osm_id"], ingest.tag("railway").isin(ingest.STATION_VALUES))
     st = assign_ids(st, [F.col("osm_id")], "station_id")
-    from ..functions.geodesy import valid_lon_lat
     point = F.struct(F.col("lon").alias("lon"), F.col("lat").alias("lat"))
     stations = st.select("station_id", "osm_id", ingest.tag("name").alias("name"),
                          F.when(valid_lon_lat(F.col("lon"), F.col("lat")), point).alias("geom"))
@@ -84,4 +100,4 @@ def run_load_network_from_ways(spark: SparkSession, extract_dir: str, out: str)
 
 
 def load_network_from_ways_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_load_network_from_ways(spark, data_dir, output_dir(spark, "load_network_from_ways"))
+    return run_load_network_from_ways(spark, data_dir, output_dir(spark, "load_network_from_ways", data_dir))

@@ -61,10 +61,18 @@ AREAS = T.StructType([
     T.StructField("rings", T.ArrayType(LINE)),
 ])
 
+STATION_TAGS = T.StructType([
+    T.StructField("osm_id", T.LongType()),
+    T.StructField("version", T.IntegerType()),
+    T.StructField("edited_at", T.TimestampType()),
+    T.StructField("tags", TAGS),
+])
+
 #: Stored table name -> declared schema.
 TABLES = {
     "track_segments": SEGMENTS,
     "rail_stations": STATIONS,
+    "station_tags": STATION_TAGS,
     "osm_features": FEATURES,
     "osm_nodes": NODES,
     "osm_ways": WAYS,

@@ -91,7 +91,7 @@ def test_distance_matches_vincenty_at_all_ranges(spark):
     ((7.005, 51.0005), ((7, 51), (7.01, 51)), 55.6123, 1e-3),
     ((7.011, 51), ((7, 51), (7.01, 51)), 70.1977, 1e-3),
     ((7.005, 51.5), ((7, 51), (7.01, 51)), 55626.5173, 0.02),
-    ((7.5, 51), ((7, 51), (8, 51)), 118.7022, 0.02),     # the edge bows north of its parallel
+    ((7.5, 51), ((7, 51), (8, 51)), 119.019, 0.001),     # the edge bows north of its parallel
     ((7.3, 51.2), ((7, 51), (7, 51)), None, None),        # zero-length edge is a point
 ])
 def test_point_edge_distance(spark, station, edge, metres, tol):
