@@ -2,10 +2,9 @@
 
 * Tables and reports are replaced with Spark's ``overwrite`` mode, so a rerun
   after a stop leaves complete outputs with no duplicated rows.
-* Map layers are Parquet (``point`` / ``line`` columns in WGS84 degrees) or
-  GeoJSON lines.  An empty gap or duplicate layer is not written; any earlier
-  run's data under that layer is replaced by an empty dataset, so no stale
-  findings remain readable.
+* Map layers are Parquet or GeoJSON lines in WGS84 degrees.  All layers of a run
+  are one dataset with a folder per layer, replaced as a whole, so a layer
+  without findings has no folder and none is left from an earlier run.
 * A versioned table (feature store, streamed tables) is a folder of numbered
   snapshots.  A snapshot counts once its ``_SUCCESS`` marker exists, so a
   stopped run never exposes half a table; the next run simply takes the
@@ -43,37 +42,17 @@ def write_csv_reports(summary: DataFrame, lengths: DataFrame, path: str) -> None
     write_csv(lengths.select("railway_type", "segment_count", "length_km"), os.path.join(path, "lengths.csv"))
 
 
-def _geojson_lines(df: DataFrame, geometry_col: str, geometry_type: str) -> DataFrame:
-    """One GeoJSON Feature per row, with the other columns as properties."""
-    g = F.col(geometry_col)
-    if geometry_type == "Point":
-        coords = F.array(g["lon"], g["lat"])
-    else:
-        coords = F.transform(g, lambda p: F.array(p["lon"], p["lat"]))
-    props = F.struct(*[F.col(c) for c in df.columns if c != geometry_col])
-    feature = F.struct(F.lit("Feature").alias("type"),
-                       F.struct(F.lit(geometry_type).alias("type"), coords.alias("coordinates")).alias("geometry"),
-                       props.alias("properties"))
-    return df.select(F.to_json(feature).alias("value"))
-
-
-def write_layer(df: DataFrame, path: str, geometry_type: str, fmt: str = "parquet",
-                geometry_col: str = "geom") -> None:
-    """Write one map layer (replacing an earlier one)."""
+def write_layers(layers: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace the map layers at ``path``: one folder for each value of ``layer``, in the order of ``position``."""
+    ordered = layers.orderBy("layer", "position")
     if fmt == "geojson":
-        _geojson_lines(df, geometry_col, geometry_type).write.mode("overwrite").text(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-
-
-def clear_layer(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Make an earlier run's layer at ``path`` empty, if one exists."""
-    if exists(spark, path):
-        empty = df.limit(0)
-        if fmt == "geojson":
-            empty.select(F.lit("").alias("value")).write.mode("overwrite").text(path)
-        else:
-            empty.write.mode("overwrite").parquet(path)
+        pairs = F.transform("points", lambda p: F.array(p["lon"], p["lat"]))
+        coordinates = F.when(F.col("geometry_type") == "Point", F.to_json(F.get(pairs, F.lit(0)))).otherwise(F.to_json(pairs))
+        geometry = F.concat(F.lit('{"type":"'), "geometry_type", F.lit('","coordinates":'), coordinates, F.lit("}"))
+        properties = F.to_json(F.struct(*[c for c in layers.columns if c not in ("layer", "geometry_type", "points")]))
+        ordered = ordered.select("layer", F.concat(F.lit('{"type":"Feature","geometry":'), F.coalesce(geometry, F.lit("null")),
+                                                   F.lit(',"properties":'), properties, F.lit("}")).alias("value"))
+    ordered.write.mode("overwrite").partitionBy("layer").format("text" if fmt == "geojson" else fmt).save(path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -62,13 +62,12 @@ def test_run_checks_writes_reports_and_clears_stale_layers(spark, tmp_path):
     st = stations_df(spark, [(1, (7, 52))])
     first = dict(checks.run_checks(spark, dirty, st, out).collect())
     assert first == {"gaps": 2, "duplicates": 1, "far_stations": 1}
-    assert spark.read.parquet(os.path.join(out, "layers", "gaps")).count() == 2
+    assert sorted(os.listdir(os.path.join(out, "layers")))[-3:] == ["layer=duplicates", "layer=gaps", "layer=station_distances"]
     clean = segments_df(spark, [(1, [(7, 52), (7.001, 52)])])
     second = dict(checks.run_checks(spark, clean, st, out).collect())
     assert second == {"gaps": 0, "duplicates": 0, "far_stations": 0}
-    assert spark.read.parquet(os.path.join(out, "layers", "gaps")).count() == 0
-    assert spark.read.parquet(os.path.join(out, "layers", "duplicates")).count() == 0
-    assert spark.read.parquet(os.path.join(out, "layers", "station_distances")).count() == 1
+    assert [f for f in os.listdir(os.path.join(out, "layers")) if f.startswith("layer=")] == ["layer=station_distances"]
+    assert checks.read_layers(spark, out).count() == 1
     header = open([os.path.join(out, "lengths.csv", f) for f in os.listdir(os.path.join(out, "lengths.csv"))
                    if f.endswith(".csv")][0]).readline().strip()
     assert header == "railway_type,segment_count,length_km"
@@ -81,8 +80,11 @@ def test_export_layers_geojson_round_trip(spark, tmp_path):
     got = {r["layer"]: (r["row_count"], r["written"]) for r in
            checks.export_layers(spark, layers, str(tmp_path), "geojson").collect()}
     assert got == {"gaps": (1, True), "duplicates": (0, False), "station_distances": (1, True)}
-    line = spark.read.text(str(tmp_path / "layers" / "station_distances")).first()[0]
+    line = spark.read.text(str(tmp_path / "layers" / "layer=station_distances")).first()[0]
     assert '"type":"Point"' in line and '"coordinates":[7.0,52.0]' in line
+    gap = checks.read_layers(spark, str(tmp_path), "geojson").where("layer = 'gaps'").first()
+    assert (gap["position"], gap["segment_a"], gap["segment_b"], gap["geometry_type"]) == (1, 1, 2, "MultiPoint")
+    assert [tuple(p) for p in gap["points"]] == [(7.001, 51.0), (7.00104, 51.0)]
 
 
 def test_merge_keeps_newest_and_is_idempotent(spark, tmp_path):
