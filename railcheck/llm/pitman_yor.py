@@ -12,21 +12,23 @@ Seating is sampled by Gibbs sweeps: restaurant after restaurant is emptied and
 seated again given the state of all others.  A word's probability is the mean
 over the sweeps after the burn-in.
 
-Tasks count the words of a slice of the corpus, with the documents that hold
-them.  Rows of equal words meet, each word is scored once per task, and tasks
-return sums by document.  Only the spelling restaurants travel to all tasks.
-Contexts are hashed to ``2 ** CONTEXT_BITS`` restaurants per length, which
-bounds their size at any corpus size.
+The corpus is cut into slices of whole texts.  A slice lists each of its words
+once, so even the most frequent word has at most one row per slice.  Each
+distinct word of the corpus is scored once, and its score goes back to the
+slices that hold it, where it is added up by document.  Only the spelling
+restaurants travel to all tasks.  Contexts are hashed to ``2 ** CONTEXT_BITS``
+restaurants per length, which bounds their size at any corpus size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -43,9 +45,9 @@ BURN_IN = 3
 _SYMBOLS = 257
 #: The end of a text counts as a word; no other word holds a line feed.
 _END = b"\n"
+#: Bytes of text in a slice; a longer text is a slice of its own.
 _SLICE = 4 << 20
-#: Entries of documents that a task adds up together.
-_HELD = 1 << 21
+_SLICE_ROW = "slice long, words array<binary>, learned array<long>, ids array<long>, sizes array<int>, holders array<int>, times array<int>"
 
 
 def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,27 +165,35 @@ def sample(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int =
     return codes, [np.array(x) for x in own], [np.array(x) for x in share]
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task: per slice and distinct word its count in training texts, and the documents that hold it with their counts."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: a row per slice of texts.
+
+    ``words`` are its distinct words and ``learned`` their counts in training
+    texts.  ``sizes`` tells how many documents hold each word; ``holders``
+    (places in ``ids``) and ``times`` list those documents, word after word.
+    """
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         ids, learn = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2))
         for texts in text_slices(batch.column(0), _SLICE):
             words, docs = split_words(texts, lower=True), len(texts)
             rows = slice(texts.first_row, texts.first_row + docs)
             _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-            pairs, counts = np.unique(word * docs + words.text_of(), return_counts=True)
+            pairs, times = np.unique(word * docs + words.text_of(), return_counts=True)
             # The end of every text.
-            pairs, counts = np.append(pairs, len(first) * docs + np.arange(docs)), np.append(counts, np.ones(docs, np.int64))
+            pairs, times = np.append(pairs, len(first) * docs + np.arange(docs)), np.append(times, np.ones(docs, np.int64))
             word, doc = pairs // docs, pairs % docs
-            bounds = np.searchsorted(word, np.arange(len(first) + 2))
             lengths = (words.end - words.start)[first]
             starts = np.cumsum(lengths) - lengths
             data = texts.data[np.repeat(words.start[first] - starts, lengths) + np.arange(lengths.sum())]
             data = np.append(np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8), np.frombuffer(_END, np.uint8))
-            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) + 1, [None, pa.py_buffer(np.concatenate([starts, [lengths.sum()], [len(data)]]).astype(np.int64)), pa.py_buffer(data)])
-            packed = lambda x: pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) + 1, [None, pa.py_buffer(bounds * x.itemsize), pa.py_buffer(x)]).cast(pa.binary())
-            learned = np.bincount(word, counts * learn[rows][doc]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([spelled.cast(pa.binary()), pa.array(learned), packed(ids[rows][doc].astype(np.int64)), packed(counts.astype(np.int32))], ["word", "learned", "docs", "counts"])
+            offsets = np.concatenate([starts, [lengths.sum()], [len(data)]]).astype(np.int64)
+            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            learned = np.bincount(word, times * learn[rows][doc]).astype(np.int64)
+            lists = [spelled.cast(pa.binary()), learned, ids[rows].astype(np.int64), *(x.astype(np.int32) for x in (np.bincount(word), doc, times))]
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x) if isinstance(x, np.ndarray) else x) for x in lists]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *columns], ["slice", "words", "learned", "ids", "sizes", "holders", "times"])
+            number += 1
 
 
 def _dishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,14 +208,13 @@ def _dishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*parts)], ["level", "code", "up", "customers"])
 
 
-def fit(entries: DataFrame) -> Model:
-    """Learn from the training counts of ``entries``.
+def fit(words: DataFrame) -> Model:
+    """Learn from distinct words, which training texts hold ``seen`` times.
 
     A word's first table in the word restaurant sends it to the spelling
     once; further tables are so rare that they are left out.
     """
-    words = entries.select("word", "learned").groupBy("word").agg(F.sum("learned").alias("seen")).where("seen > 0")
-    words = cut_lineage(words)
+    words = words.where("seen > 0")
     rows = (words.mapInArrow(_dishes, "level long, code long, up long, customers long")
             .groupBy("level", "code").agg(F.min("up").alias("up"), F.sum("customers").alias("customers")).toPandas().sort_values(["level", "code"]))
     level = {k: tuple(x[c].to_numpy() for c in ("code", "up", "customers")) for k, x in rows.groupby("level")}
@@ -214,7 +223,7 @@ def fit(entries: DataFrame) -> Model:
         return Model([np.array([-1])] * (ORDER + 1), [flat[0]] * (ORDER + 1), [flat[1] + 1] * (ORDER + 1), 0, 0, 0.5)
     total, types, once, twice = (int(x) for x in level[-1][2])
     model = Model(*sample([level[k] for k in range(ORDER + 1)]), total, types, min(0.95, max(0.05, once / max(1, once + 2 * twice))))
-    sent = entries.sparkSession.sparkContext.broadcast(model)
+    sent = words.sparkSession.sparkContext.broadcast(model)
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,35 +234,27 @@ def fit(entries: DataFrame) -> Model:
     return model
 
 
-def _score(sent):
-    """Task: sums by document of known tokens, base score and model score over the words of the task."""
+def _word_scores(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task: the log probability of every distinct word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, held, count = sent.value, [], 0
+        for batch in batches:
+            scores = sent.value.log10(batch.column(0), batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], ["word", "seen", "score"])
 
-        def added() -> pa.RecordBatch:
-            doc, *values = (np.concatenate(x) for x in zip(*held))
-            ids, back = np.unique(doc, return_inverse=True)
-            sums = [np.bincount(back, x) for x in values]
-            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])], ["doc", "n_tokens", "n_known", "base", "score"])
+    return run
 
-        for batch in batches:
-            coded = batch.column(0).dictionary_encode()
-            word, seen = coded.indices.to_numpy(), batch.column(3).to_numpy()
-            by_word = np.zeros(len(coded.dictionary), np.int64)
-            by_word[word] = seen
-            score = model.log10(coded.dictionary, by_word)[word]
-            base = np.log10((seen + 0.1) / (model.total + 0.1 * (model.types + 1)))
-            data, offsets = _binary(batch.column(1))
-            docs, row = data.view(np.int64), np.repeat(np.arange(len(word)), np.diff(offsets) // 8)
-            times = _binary(batch.column(2))[0].view(np.int32).astype(float)
-            held.append((docs, times, times * (seen > 0)[row], times * base[row], times * score[row]))
-            count += len(docs)
-            if count > _HELD:
-                yield added()
-                held, count = [], 0
-        if held:
-            yield added()
+
+def _document_sums(total: int, types: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Task: tokens, known tokens, base score and model score of a slice's documents, from the scores of its words."""
+
+    def run(held: pa.Table, scored: pa.Table) -> pa.Table:
+        ids, sizes, doc, times = (held[name].combine_chunks().flatten().to_numpy() for name in ("ids", "sizes", "holders", "times"))
+        order = np.argsort(scored["place"].to_numpy())
+        seen, score = (np.repeat(scored[name].to_numpy()[order], sizes) for name in ("seen", "score"))
+        base = np.log10((seen + 0.1) / (total + 0.1 * (types + 1)))
+        tokens, known, base, score = (np.bincount(doc, times * x, len(ids)) for x in (1, seen > 0, base, score))
+        return pa.table({"doc_id": ids, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": score})
 
     return run
 
@@ -267,11 +268,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     model.  A NULL text counts as empty.  Rows that repeat a ``doc_id`` are
     added up, and rows without one are left out.
     """
-    entries = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    entries = entries.mapInArrow(_entries, "word binary, learned long, docs binary, counts binary")
-    model = fit(entries)
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    met = entries.select("word", "docs", "counts", F.sum("learned").over(Window.partitionBy("word")).alias("seen"))
-    return (met.mapInArrow(_score(sent), "doc long, n_tokens long, n_known long, base double, score double").groupBy(F.col("doc").alias("doc_id"))
-            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-                 F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+    texts = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    slices = cut_lineage(texts.mapInArrow(_slices, _SLICE_ROW))
+    entries = (slices.select(F.col("slice").alias("of"), F.posexplode(F.arrays_zip("words", "learned")).alias("place", "entry"))
+               .select("of", "place", F.col("entry.words").alias("word"), "entry.learned"))
+    words = cut_lineage(entries.groupBy("word").agg(F.sum("learned").alias("seen")))
+    model = fit(words)
+    scored = words.mapInArrow(_word_scores(docs.sparkSession.sparkContext.broadcast(model)), "word binary, seen long, score double")
+    back = entries.join(scored, "word").select("of", "place", "seen", "score")
+    sums = slices.drop("words", "learned").groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(
+        _document_sums(model.total, model.types), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return sums.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
