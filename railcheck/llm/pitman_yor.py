@@ -22,6 +22,7 @@ restaurants per length, which bounds their size at any corpus size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,8 +32,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-from .words import mix, split_words, text_slices
+from ..session import output_dir
+from .words import Texts, mix, split_words, text_slices
 
 ORDER = 4
 CONTEXT_BITS = 13
@@ -45,8 +46,8 @@ BURN_IN = 3
 _SYMBOLS = 257
 #: The end of a text counts as a word; no other word holds a line feed.
 _END = b"\n"
-#: Bytes of text in a slice; a longer text is a slice of its own.
-_SLICE = 4 << 20
+#: A slice ends with the text that brings it to this many bytes.
+_SLICE = 16 << 20
 _SLICE_ROW = "slice long, words array<binary>, learned array<long>, ids array<long>, sizes array<int>, holders array<int>, times array<int>"
 
 
@@ -165,6 +166,37 @@ def sample(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int =
     return codes, [np.array(x) for x in own], [np.array(x) for x in share]
 
 
+def _counted(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts and their hashes; then for each word and text that holds it: word, text, times."""
+    words = split_words(texts, lower=True)
+    hashes, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
+    pairs, times = np.unique(word * len(texts) + words.text_of(), return_counts=True)
+    lengths = (words.end - words.start)[first]
+    ends = np.cumsum(lengths)
+    data = texts.data[np.repeat(words.start[first] - (ends - lengths), lengths) + np.arange(lengths.sum())]
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return spelled.cast(pa.binary()), hashes, pairs // len(texts), pairs % len(texts), times
+
+
+def _joined(number: int, parts: list[tuple]) -> pa.RecordBatch:
+    """The row of a slice whose texts were counted in parts."""
+    spelled, hashes, word, doc, times, ids, learn = zip(*parts)
+    _, first, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    shifted = lambda places, sizes: np.concatenate([x + n for x, n in zip(places, np.cumsum([0, *map(len, sizes)]))])
+    word, doc, times, ids, learn = same[shifted(word, hashes)], shifted(doc, ids), *map(np.concatenate, (times, ids, learn))
+    order = np.argsort(word, kind="stable")
+    # The last word is the end of every text.
+    word = np.append(word[order], np.full(len(ids), len(first)))
+    doc, times = np.append(doc[order], np.arange(len(ids))), np.append(times[order], np.ones(len(ids), np.int64))
+    words = pa.concat_arrays([pa.concat_arrays(spelled).take(pa.array(first)), pa.array([_END])])
+    learned = np.bincount(word, times * learn[doc]).astype(np.int64)
+    lists = [words, *map(pa.array, (learned, ids.astype(np.int64), *(x.astype(np.int32) for x in (np.bincount(word), doc, times))))]
+    return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                                      ["slice", "words", "learned", "ids", "sizes", "holders", "times"])
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task: a row per slice of texts.
 
@@ -172,28 +204,18 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts.  ``sizes`` tells how many documents hold each word; ``holders``
     (places in ``ids``) and ``times`` list those documents, word after word.
     """
-    number = TaskContext.get().partitionId() << 32
+    number, parts, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
         ids, learn = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2))
-        for texts in text_slices(batch.column(0), _SLICE):
-            words, docs = split_words(texts, lower=True), len(texts)
-            rows = slice(texts.first_row, texts.first_row + docs)
-            _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-            pairs, times = np.unique(word * docs + words.text_of(), return_counts=True)
-            # The end of every text.
-            pairs, times = np.append(pairs, len(first) * docs + np.arange(docs)), np.append(times, np.ones(docs, np.int64))
-            word, doc = pairs // docs, pairs % docs
-            lengths = (words.end - words.start)[first]
-            starts = np.cumsum(lengths) - lengths
-            data = texts.data[np.repeat(words.start[first] - starts, lengths) + np.arange(lengths.sum())]
-            data = np.append(np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8), np.frombuffer(_END, np.uint8))
-            offsets = np.concatenate([starts, [lengths.sum()], [len(data)]]).astype(np.int64)
-            spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            learned = np.bincount(word, times * learn[rows][doc]).astype(np.int64)
-            lists = [spelled.cast(pa.binary()), learned, ids[rows].astype(np.int64), *(x.astype(np.int32) for x in (np.bincount(word), doc, times))]
-            columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x) if isinstance(x, np.ndarray) else x) for x in lists]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *columns], ["slice", "words", "learned", "ids", "sizes", "holders", "times"])
-            number += 1
+        for texts in text_slices(batch.column(0)):
+            rows = slice(texts.first_row, texts.first_row + len(texts))
+            parts.append((*_counted(texts), ids[rows], learn[rows]))
+            size += len(texts.data)
+            if size >= _SLICE:
+                yield _joined(number, parts)
+                number, parts, size = number + 1, [], 0
+    if parts:
+        yield _joined(number, parts)
 
 
 def _dishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,6 +281,12 @@ def _document_sums(total: int, types: int) -> Callable[[pa.Table, pa.Table], pa.
     return run
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet and read again; takes far less room than a checkpoint."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
@@ -266,13 +294,15 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     log10 probability of the whole text (A-Z read as a-z), with its end as a
     last token; ``base_score`` is that of an additively smoothed unigram
     model.  A NULL text counts as empty.  Rows that repeat a ``doc_id`` are
-    added up, and rows without one are left out.
+    added up, and rows without one are left out.  Word counts are kept in the
+    shared output folder.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    slices = cut_lineage(texts.mapInArrow(_slices, _SLICE_ROW))
+    folder = f"{output_dir(docs.sparkSession, 'language-model')}/{uuid.uuid4().hex}"
+    slices = _stored(texts.mapInArrow(_slices, _SLICE_ROW), f"{folder}/slices")
     entries = (slices.select(F.col("slice").alias("of"), F.posexplode(F.arrays_zip("words", "learned")).alias("place", "entry"))
                .select("of", "place", F.col("entry.words").alias("word"), "entry.learned"))
-    words = cut_lineage(entries.groupBy("word").agg(F.sum("learned").alias("seen")))
+    words = _stored(entries.groupBy("word").agg(F.sum("learned").alias("seen")), f"{folder}/words")
     model = fit(words)
     scored = words.mapInArrow(_word_scores(docs.sparkSession.sparkContext.broadcast(model)), "word binary, seen long, score double")
     back = entries.join(scored, "word").select("of", "place", "seen", "score")
