@@ -16,6 +16,7 @@ from ..operators.report import load_counts
 from ..sources import sinks
 from ..sources.geojson import read_geojson
 from ..sources.osm import read_nodes, read_raw_features, read_ways
+from ..sources.osm_xml import read_xml_nodes, read_xml_ways
 from ..sources.tables import read_areas, table_path
 from ..session import cut_lineage, output_dir
 
@@ -99,5 +100,20 @@ def run_load_network_from_ways(spark: SparkSession, extract_dir: str, out: str)
     return _write_and_count(spark, segments, stations, out)
 
 
+def load_osm_xml(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load OSM XML files with nodes and ways; returns all loaded segments and stations.
+
+    Both tables are replaced below ``out``.  The files are parsed once.
+    """
+    nodes, ways = cut_lineage(read_xml_nodes(spark, path)), cut_lineage(read_xml_ways(spark, path))
+    segments, stations, _ = network_from_ways(nodes, ways)
+    sinks.write_network(segments, stations, out)
+    segments = spark.read.parquet(os.path.join(out, "track_segments.parquet"))
+    stations = spark.read.parquet(os.path.join(out, "rail_stations.parquet"))
+    return segments.select(F.lit("segments").alias("table_name"), "osm_id", "railway_type", "name", "geom").unionByName(
+        stations.select(F.lit("stations").alias("table_name"), "osm_id", F.lit(None).cast("string").alias("railway_type"),
+                        "name", F.when(F.col("geom").isNotNull(), F.array("geom")).alias("geom")))
+
+
 def load_network_from_ways_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_load_network_from_ways(spark, data_dir, output_dir(spark, "load_network_from_ways", data_dir))
