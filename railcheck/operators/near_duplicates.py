@@ -10,6 +10,10 @@ Plan
    (one side exploded over the cells its reach touches), then the six box
    coordinates are compared exactly.  Lines that are only near one another
    somewhere (parallel tracks 4 m apart, crossing lines) fail here.
+   Cells double in size with each level of reach, so a line touches at most
+   eight, however long its edges are.  The line of larger bulge finds the
+   other on the grid of its own level, where only lines of a similar extent
+   are listed.
 3. The surviving pairs get the exact Hausdorff distance from an
    Arrow-batched pandas UDF (:mod:`railcheck.functions.hausdorff`), which
    stops as soon as a pair is known to exceed the tolerance.
@@ -61,20 +65,28 @@ def _boxes(segments: DataFrame) -> DataFrame:
 
 def near_duplicate_segments(segments: DataFrame, tolerance_m: float = DEFAULT_TOLERANCE_M) -> DataFrame:
     """``segment_a < segment_b`` pairs whose Hausdorff distance is at most ``tolerance_m``."""
-    boxes = _boxes(segments)
-    cell = max(8.0 * tolerance_m, 2.0)
-    reach = F.lit(tolerance_m + 0.01) + F.col("bulge") * 2.0
+    finest = max(8.0 * tolerance_m, 2.0)
+    reach, level = F.col("reach"), F.col("level")
+    extent = F.greatest(*[F.col(f"hi_{k}") - F.col(f"lo_{k}") for k in ("x", "y", "z")])
+    boxes = (_boxes(segments).withColumn("reach", F.lit(tolerance_m + 0.01) + F.col("bulge") * 2.0)
+             .withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(reach * 2.0 / finest)).cast("int"))))
+    # At most one row for each doubling of the reach up to the size of the Earth.
+    levels = boxes.groupBy(level.alias("grid")).agg(F.min(extent - reach * 2.0).alias("least_extent"))
+
+    def cell(value, grid):
+        return F.floor(value / (F.lit(finest) * F.pow(F.lit(2.0), grid)))
 
     def rng(axis):
-        return F.sequence(F.floor((F.col(f"lo_{axis}") - reach) / cell), F.floor((F.col(f"lo_{axis}") + reach) / cell))
+        return F.sequence(cell(F.col(f"lo_{axis}") - reach, level), cell(F.col(f"lo_{axis}") + reach, level))
 
     probe = (boxes.select("*", F.explode(rng("x")).alias("gx"))
              .select("*", F.explode(rng("y")).alias("gy"))
              .select("*", F.explode(rng("z")).alias("gz")))
-    a = probe.select(*[F.col(c).alias(f"a_{c}") for c in boxes.columns], "gx", "gy", "gz")
-    b = boxes.select(*[F.col(c).alias(f"b_{c}") for c in boxes.columns],
-                     *[F.floor(F.col(f"lo_{k}") / cell).alias(f"g{k}") for k in ("x", "y", "z")])
-    pairs = a.join(b, ["gx", "gy", "gz"]).where(F.col("a_segment_id") != F.col("b_segment_id"))
+    a = probe.select(*[F.col(c).alias(f"a_{c}") for c in boxes.columns], level.alias("grid"), "gx", "gy", "gz")
+    listed = boxes.join(F.broadcast(levels), (F.col("grid") >= level) & (extent >= F.col("least_extent")))
+    b = listed.select(*[F.col(c).alias(f"b_{c}") for c in boxes.columns], "grid",
+                      *[cell(F.col(f"lo_{k}"), F.col("grid")).alias(f"g{k}") for k in ("x", "y", "z")])
+    pairs = a.join(b, ["grid", "gx", "gy", "gz"]).where(F.col("a_segment_id") != F.col("b_segment_id"))
     slack = F.lit(tolerance_m + 0.01) + F.col("a_bulge") + F.col("b_bulge")
     close = None
     for side in ("lo", "hi"):

@@ -73,6 +73,10 @@ def attribute_completeness(segments: DataFrame, stations: DataFrame) -> DataFram
     return seg.unionByName(st)
 
 
+#: Stations of one point that are compared with all others there in one task.
+_BLOCK = 1000
+
+
 def name_key(name: str | None) -> str | None:
     """Station name compared loosely: trimmed, NFC-normalised, case-folded."""
     if name is None:
@@ -88,19 +92,24 @@ def _name_key(names: pd.Series) -> pd.Series:
 def duplicate_stations(stations: DataFrame) -> DataFrame:
     """Pairs of valid stations at exactly the same position, with whether their names agree.
 
-    The self-join is on the exact point.  Many stations on one point (for
-    example a cluster of placeholder positions) make a large output by
-    definition; adaptive execution splits that hot key across tasks.
+    Name keys are computed once per station, for shared positions only.  Many
+    stations on one point (say, placeholder positions) are split into blocks
+    of about ``_BLOCK``; each block meets all stations of the point in a task
+    of its own.
     """
     pts = (stations.where(valid_point(F.col("geom")))
            .select("station_id", "name", zero_safe(F.col("geom.lon")).alias("klon"),
                    zero_safe(F.col("geom.lat")).alias("klat")))
-    a = pts.select(F.col("station_id").alias("station_a"), F.col("name").alias("name_a"), "klon", "klat")
-    b = pts.select(F.col("station_id").alias("station_b"), F.col("name").alias("name_b"), "klon", "klat")
-    pairs = a.join(b, ["klon", "klat"]).where(F.col("station_a") < F.col("station_b"))
-    same = (F.col("name_a").isNotNull() & F.col("name_b").isNotNull()
-            & (_name_key(F.col("name_a")) == _name_key(F.col("name_b"))))
-    return pairs.select("station_a", "station_b", "name_a", "name_b", F.coalesce(same, F.lit(False)).alias("same_name"))
+    shared = (pts.groupBy("klon", "klat").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("klon", "klat", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")))
+    keyed = pts.join(shared, ["klon", "klat"]).withColumn("name_key", _name_key("name"))
+    a = keyed.select("klon", "klat", F.pmod(F.xxhash64("station_id"), F.col("blocks")).cast("int").alias("block"),
+                     F.col("station_id").alias("station_a"), F.col("name").alias("name_a"), F.col("name_key").alias("key_a"))
+    b = keyed.select("klon", "klat", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                     F.col("station_id").alias("station_b"), F.col("name").alias("name_b"), F.col("name_key").alias("key_b"))
+    pairs = a.join(b, ["klon", "klat", "block"]).where(F.col("station_a") < F.col("station_b"))
+    same = F.coalesce(F.col("key_a") == F.col("key_b"), F.lit(False))
+    return pairs.select("station_a", "station_b", "name_a", "name_b", same.alias("same_name"))
 
 
 #: Stations sharing an exact position, in plain SQL (names compared with NFC and lower case).

@@ -108,3 +108,20 @@ def test_near_duplicate_blocking_loses_nothing(spark, small_dir):
             want.add((a, b))
     got = {(r["segment_a"], r["segment_b"]) for r in near_duplicates.near_duplicate_segments(segs, 1.0).collect()}
     assert got == want
+
+
+def test_thousands_of_stations_on_one_point(spark):
+    n = 3000
+    point = F.struct(F.lit(0.0).alias("lon"), F.lit(-0.0).alias("lat"))
+    stations = spark.range(n).select(F.col("id").alias("station_id"), F.concat(F.lit("Halt "), F.col("id") % 3).alias("name"), point.alias("geom"))
+    found = validation.duplicate_stations(stations).agg(
+        F.count("*"), F.count_distinct("station_a", "station_b"), F.count_if("same_name")).first()
+    assert tuple(found) == (n * (n - 1) // 2, n * (n - 1) // 2, 3 * (1000 * 999 // 2))
+
+
+def test_near_duplicates_of_lines_with_a_vertex_at_zero(spark):
+    track = [(8.0, 47.0), (8.001, 47.0)]
+    lines = [(1, track), (2, [(8.0, 47.000001), (8.001, 47.000001)]), (3, [*track, (0.0, 0.0)]),
+             (4, [*track, (0.000001, 0.0)]), (5, [*track, (0.1, 0.0)]), (6, [(8.0, 47.0), (8.3, 47.0)]), (7, [(8.3, 47.0), (8.0, 47.0)])]
+    found = near_duplicates.near_duplicate_segments(segments_df(spark, lines)).collect()
+    assert sorted((r.segment_a, r.segment_b) for r in found) == [(1, 2), (3, 4), (6, 7)]
