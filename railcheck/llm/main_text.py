@@ -6,7 +6,8 @@ up and divided by the number of blocks.  Articles have paths of long,
 punctuated blocks; menus and lists have paths of short, bare ones.  Both
 ratios are smoothed over neighbouring blocks, multiplied, and paths above a
 threshold mark the content.  The content node is the innermost element that
-holds them, and all its blocks are kept, short ones too.
+holds all of them, widened to the article element or to the headings and
+paragraphs around it.  All its blocks are kept, short ones too.
 
 Elements that never hold article text (navigation, scripts, forms, adverts,
 reader comments and the like, by tag, role, class or id) are left out before
@@ -45,6 +46,9 @@ _ENDS_P = {"address", "article", "aside", "blockquote", "details", "div", "dl",
            "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 _ENDS_OWN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HOLDERS = {"ul", "ol", "dl", "table", "menu"}
+#: Elements of running text, and elements that are only ever part of an article.
+_RUNNING = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_PARTS = _RUNNING | _HOLDERS | {"li", "dt", "dd", "thead", "tbody", "tfoot", "tr", "blockquote", "pre", "figure"}
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،·]")
 _WHITE = re.compile(r"\s+")
 
@@ -160,6 +164,23 @@ def _smooth(values: list[float]) -> list[float]:
     return out
 
 
+def _content_node(chosen: list[tuple[tuple[str, int], ...]], paths: set[tuple[tuple[str, int], ...]]) -> tuple[tuple[str, int], ...]:
+    """Path of the innermost element that holds all chosen blocks and the text they belong to."""
+    first, last = min(chosen), max(chosen)
+    depth = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    around = first[:depth]
+    for name in ("article", "main"):
+        for k, (tag, _) in enumerate(around):
+            if tag == name:
+                return around[:k + 1]
+    # Headings and paragraphs beside an element continue its text, and lists, tables and quotes are never a whole article.
+    beside = {path[:-1] for path in paths if path and path[-1][0] in _RUNNING}
+    depth = min((k for k in range(1, len(around)) if around[:k] in beside), default=len(around))
+    while depth and around[depth - 1][0] in _PARTS:
+        depth -= 1
+    return around[:depth]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty for NULL and for pages without text."""
     blocks = read_blocks(page or "")
@@ -183,19 +204,8 @@ def main_text(page: str | None) -> str:
         score[path] = max(score.get(path, 0), value)
     least = THRESHOLD * sum(fused) / len(fused)
     chosen = [block.path for path, block in zip(paths, blocks) if score[path] >= least]
-    # The innermost element around most of the chosen text.
-    weight: dict[tuple[str, int], int] = {}
-    for block in blocks:
-        if block.path in chosen:
-            for node in block.path:
-                weight[node] = weight.get(node, 0) + len(block.text)
-    total = sum(len(block.text) for block in blocks if block.path in chosen)
-    best = None
-    for path in chosen:
-        for depth, node in enumerate(path):
-            if node[0] not in ("p", "h1", "h2", "h3", "li") and weight[node] >= 0.8 * total and (best is None or depth > best[0]):
-                best = depth, node
-    return "\n".join(block.text for block in blocks if best is None or best[1] in block.path)
+    around = _content_node(chosen, {block.path for block in blocks})
+    return "\n".join(block.text for block in blocks if block.path[:len(around)] == around)
 
 
 def extract_main_text(pages: DataFrame, column: str = "html", name: str = "text") -> DataFrame:

@@ -124,6 +124,15 @@ def test_main_text_leaves_out_everything_else():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<script>var a='</p>'") == ""
 
 
+@pytest.mark.parametrize("around", ["article", "div", "main"])
+@pytest.mark.parametrize("inner", ["<div>{}</div>", "<section><div>{}</div></section>", "<blockquote>{}</blockquote>", "<ul><li>{}</ul>", "<table><tr><td>{}</table>"])
+def test_main_text_keeps_what_surrounds_a_long_part(around, inner):
+    long = [f"Paragraph {k} goes on, and on; it has much to say, as long ones do, about nothing at all." for k in range(10)]
+    part = inner.format("".join(f"<p>{text}</p>" for text in long))
+    page = f"<body><nav>Menu</nav><{around}><h1>Title</h1><p>Intro.</p>{part}<p>The end.</p></{around}><footer>f</footer></body>"
+    assert main_text.main_text(page).split("\n") == ["Title", "Intro.", *long, "The end."]
+
+
 def test_fingerprints(spark, docs):
     rows = edit_likeness(docs).orderBy(F.desc("doc_id")).collect()
     texts = dict(corpus())
