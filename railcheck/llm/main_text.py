@@ -9,9 +9,10 @@ threshold mark the content.  The content node is the innermost element that
 holds all of them, widened to the article element or to the headings and
 paragraphs around it.  All its blocks are kept, short ones too.
 
-Elements that never hold article text (navigation, scripts, forms, adverts,
-reader comments and the like, by tag, role, class or id) are left out before
-anything is counted.
+Elements that never hold article text (navigation, scripts, reader comments
+and the like, by tag, role, class or id) are left out before anything is
+counted.  So are forms and elements named after adverts, sidebars and such,
+unless they wrap the article itself.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
            "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 #: Elements that never hold article text.
-_SKIP = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "svg", "canvas", "audio", "video", "head", "math"}
-_SKIP_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "form"}
+_SKIP = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "object", "svg", "canvas", "audio", "video", "head", "math"}
+_SKIP_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
+#: Names that say what an element is; the names below may also stand in that of a wrapper, such as "has-sidebar".
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|commentlist|disqus|disqus_thread|replies|respond)(?=$|\s)", re.I)
 _SKIP_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|newsletter|subscri\w*|popup|modal|overlay|"
     r"nav\w*|menu|breadcrumbs?|sidebar|side|widget|footer|masthead|share|sharing|social|related|recommend\w*|"
@@ -62,24 +65,57 @@ class Block:
     text: str = ""
 
 
-def _skipped(tag: str, attributes: str, inside_article: bool) -> bool:
+def _skipped(tag: str, attributes: str, inside_article: bool) -> str:
+    """``always`` for an element that never holds article text, ``beside`` for one left out unless it wraps the article, or nothing."""
     if tag in _SKIP or (tag == "header" and not inside_article):
-        return True
+        return "always"
+    found = "beside" if tag == "form" else ""
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return found
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" and tag not in _INLINE:
-            return True
-        if name == "role" and value.lower() in _SKIP_ROLES or name in ("class", "id") and _SKIP_NAMES.search(value):
-            return True
-    return False
+            return "always"
+        if name == "role" and value.lower() in _SKIP_ROLES or name in ("class", "id") and _COMMENTS.search(value):
+            return "always"
+        if name == "role" and value.lower() == "form" or name in ("class", "id") and _SKIP_NAMES.search(value):
+            found = "beside"
+    return found
+
+
+def _without_asides(blocks: list[Block], asides: set[int]) -> list[Block]:
+    """Blocks outside the elements numbered in ``asides``, except those elements that wrap the article.
+
+    While no article is in sight, the outermost of these elements is opened
+    if it holds the main element, the only article, or more text than is left
+    without it.
+    """
+    while True:
+        seen, hidden = [], {}
+        for block in blocks:
+            outermost = next((number for _, number in block.path if number in asides), None)
+            (seen if outermost is None else hidden.setdefault(outermost, [])).append(block)
+        if not hidden or any(tag in ("article", "main") for block in seen for tag, _ in block.path):
+            return seen
+        articles = {node for block in blocks for node in block.path if node[0] == "article"}
+        left = sum(len(block.text) for block in seen)
+
+        def weight(number: int) -> tuple[bool, bool, int]:
+            nodes = {node for block in hidden[number] for node in block.path}
+            return any(tag == "main" for tag, _ in nodes), len(articles) == 1 and articles <= nodes, sum(len(block.text) for block in hidden[number])
+
+        best = max(hidden, key=weight)
+        has_main, has_article, size = weight(best)
+        if not has_main and not has_article and size <= left:
+            return seen
+        asides = asides - {best}
 
 
 def read_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without the elements that never hold article text."""
     blocks: list[Block] = []
     stack: list[tuple[str, int]] = []
+    asides: set[int] = set()  # numbers of elements left out unless they wrap the article
     skip = 0  # depth of the stack at which a left-out element began
     number, at, length = 0, 0, len(page)
     current: Block | None = None
@@ -148,11 +184,14 @@ def read_blocks(page: str) -> list[Block]:
             continue
         number += 1
         stack.append((tag, number))
-        if not skip and _skipped(tag, found[3], inside_article):
+        left_out = "" if skip else _skipped(tag, found[3], inside_article)
+        if left_out == "always":
             skip = len(stack)
+        elif left_out:
+            asides.add(number)
     for block in blocks:
         block.text = _WHITE.sub(" ", "".join(block.parts)).strip()
-    return [block for block in blocks if block.text]
+    return _without_asides([block for block in blocks if block.text], asides)
 
 
 def _smooth(values: list[float]) -> list[float]:

@@ -133,6 +133,22 @@ def test_main_text_keeps_what_surrounds_a_long_part(around, inner):
     assert main_text.main_text(page).split("\n") == ["Title", "Intro.", *long, "The end."]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', "form id=aspnetForm", 'div id="page-widget"><div class="promo-on"'])
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_main_text_opens_wrappers_around_the_article(wrapper, element):
+    page = f"""<body><div class="logo">Site</div><{wrapper}><{element}><h1>Title</h1><p>The article says, in a few words, what it is about.</p>
+      <p>It goes on, and then it ends.</p></{element}><div class="sidebar"><p>Links, and more.</p></div><form><p>Search</p></form>
+      <div id="comments" class="comments-area"><p>{"A reader says, at length, that this is wrong. " * 20}</p></div></{wrapper.split()[0]}></body>"""
+    assert main_text.main_text(page) == "Title\nThe article says, in a few words, what it is about.\nIt goes on, and then it ends."
+
+
+def test_main_text_leaves_out_teasers_and_comments():
+    text = "The article says, in a few words, what it is about."
+    page = """<body><div class="text"><h1>Title</h1><p>{0}</p></div><div class="related"><article>One</article><article>Two</article></div>
+      <div class="comments"><p>{1}</p></div></body>"""
+    assert main_text.main_text(page.format(text, "A reader says, at length, that this is wrong. " * 20)) == f"Title\n{text}"
+
+
 def test_fingerprints(spark, docs):
     rows = edit_likeness(docs).orderBy(F.desc("doc_id")).collect()
     texts = dict(corpus())
