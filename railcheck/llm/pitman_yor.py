@@ -1,23 +1,26 @@
 """Log probability of texts under a hierarchical Pitman-Yor language model.
 
-The model spells words byte by byte.  Each context of up to ``ORDER`` bytes
-before a byte is a restaurant in the Chinese-restaurant picture: its customers
-are the bytes seen there, seated at tables, and every table sends one customer
-to the restaurant of the context that is one byte shorter.  Contexts with the
-same ending share that parent, down to one root over all bytes.  Above the
-spelling stands a restaurant of whole words, so frequent words need not be
-spelled each time, and a word never seen still has a probability.
+Each context of up to two words before a word is a restaurant in the
+Chinese-restaurant picture: its customers are the words seen there, seated at
+tables, and every table sends one customer to the restaurant of the context
+that is one word shorter.  Above them stands the distribution of words without
+context, learned from the counts of all words, and above that the spelling: a
+hierarchy of the same kind over the bytes of a word, with contexts of up to
+``ORDER`` bytes.  So a word never seen still has the probability of its spelling.
 
 Seating is sampled by Gibbs sweeps: restaurant after restaurant is emptied and
 seated again given the state of all others.  A word's probability is the mean
 over the sweeps after the burn-in.
 
 The corpus is cut into slices of whole texts.  A slice lists each of its words
-once, so even the most frequent word has at most one row per slice.  Each
-distinct word of the corpus is scored once, and its score goes back to the
-slices that hold it, where it is added up by document.  Only the spelling
-restaurants travel to all tasks.  Contexts are hashed to ``2 ** CONTEXT_BITS``
-restaurants per length, which bounds their size at any corpus size.
+and each of its sequences of three words once.  Each distinct word of the
+corpus is scored without context once.  Then the sequences are dealt out by the
+word in their middle, so that a context and all longer ones that end with it
+meet in one task, which seats them and scores their words.  The number of
+these groups of contexts grows with the corpus.  The scores go back to the
+slices, where they are added up by document.  Only the spelling restaurants
+travel to all tasks; their contexts are hashed to ``2 ** CONTEXT_BITS``
+restaurants per length.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +51,11 @@ _SYMBOLS = 257
 #: The end of a text counts as a word; no other word holds a line feed.
 _END = b"\n"
 #: A slice ends with the text that brings it to this many bytes.
-_SLICE = 16 << 20
-_SLICE_ROW = "slice long, words array<binary>, learned array<long>, ids array<long>, sizes array<int>, holders array<int>, times array<int>"
+_SLICE = 4 << 20
+_SEQUENCES = "hashes array<long>, before2 array<int>, before array<int>, word array<int>, trained array<int>, ids array<long>, sizes array<int>, holders array<int>, times array<int>"
+_SLICE_ROW = f"slice long, words array<binary>, learned array<long>, {_SEQUENCES}"
+#: Word sequences that one group of contexts holds on average.
+_GROUP = 500_000
 
 
 def _binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +117,6 @@ class Model:
     total: int
     types: int
     discount: float
-    #: Probability that a spelled word is none of the training words.
-    new: float = 1.0
 
     def spell(self, words: pa.Array) -> np.ndarray:
         """Probability of each word's spelling, averaged over the samples."""
@@ -125,11 +130,8 @@ class Model:
         return np.mean([np.exp(np.bincount(word, np.log(row), minlength=len(words))) for row in p], axis=0)
 
     def log10(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """Log probability of each word, seen ``counts`` times in training.
-
-        All words that training lacks are one event, as in the base score.
-        """
-        spelled = np.where(counts > 0, np.maximum(self.spell(words), 1e-300), self.new)
+        """Log probability of each word without context, seen ``counts`` times in training."""
+        spelled = np.maximum(self.spell(words), 1e-300)
         seen = np.maximum(counts - self.discount, 0)
         return np.log10((seen + (WORD_STRENGTH + self.discount * self.types) * spelled) / (WORD_STRENGTH + self.total))
 
@@ -166,43 +168,64 @@ def sample(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int =
     return codes, [np.array(x) for x in own], [np.array(x) for x in share]
 
 
-def _counted(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of some texts and their hashes; then for each word and text that holds it: word, text, times."""
+def _counted(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts and their hashes; then all words in order, each text followed by its end, and the text of each."""
     words = split_words(texts, lower=True)
     hashes, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-    pairs, times = np.unique(word * len(texts) + words.text_of(), return_counts=True)
     lengths = (words.end - words.start)[first]
     ends = np.cumsum(lengths)
     data = texts.data[np.repeat(words.start[first] - (ends - lengths), lengths) + np.arange(lengths.sum())]
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     offsets = np.concatenate([[0], ends]).astype(np.int64)
     spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return spelled.cast(pa.binary()), hashes, pairs // len(texts), pairs % len(texts), times
+    doc = np.repeat(np.arange(len(texts)), np.diff(words.bounds) + 1)
+    line = np.full(len(doc), len(first))
+    line[np.arange(len(word)) + words.text_of()] = word
+    return spelled.cast(pa.binary()), hashes, line, doc
+
+
+def _row(columns: dict[str, np.ndarray | pa.Array], **single: int) -> pa.RecordBatch:
+    """One row with numbers and lists."""
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in columns.values()]
+    return pa.RecordBatch.from_arrays([*(pa.array([x], pa.int64()) for x in single.values()), *lists], [*single, *columns])
 
 
 def _joined(number: int, parts: list[tuple]) -> pa.RecordBatch:
-    """The row of a slice whose texts were counted in parts."""
-    spelled, hashes, word, doc, times, ids, learn = zip(*parts)
-    _, first, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    shifted = lambda places, sizes: np.concatenate([x + n for x, n in zip(places, np.cumsum([0, *map(len, sizes)]))])
-    word, doc, times, ids, learn = same[shifted(word, hashes)], shifted(doc, ids), *map(np.concatenate, (times, ids, learn))
-    order = np.argsort(word, kind="stable")
-    # The last word is the end of every text.
-    word = np.append(word[order], np.full(len(ids), len(first)))
-    doc, times = np.append(doc[order], np.arange(len(ids))), np.append(times[order], np.ones(len(ids), np.int64))
-    words = pa.concat_arrays([pa.concat_arrays(spelled).take(pa.array(first)), pa.array([_END])])
-    learned = np.bincount(word, times * learn[doc]).astype(np.int64)
-    lists = [words, *map(pa.array, (learned, ids.astype(np.int64), *(x.astype(np.int32) for x in (np.bincount(word), doc, times))))]
-    return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
-                                      ["slice", "words", "learned", "ids", "sizes", "holders", "times"])
+    """The row of a slice whose texts were read in parts."""
+    spelled, hashes, lines, docs, ids, learn = zip(*parts)
+    merged = np.concatenate(hashes)
+    _, first, same = np.unique(merged, return_index=True, return_inverse=True)
+    # The last word is the end of every text, which also stands before its first word.
+    end, n_docs = len(first), sum(map(len, ids))
+    own = np.split(same, np.cumsum([len(x) for x in hashes])[:-1])
+    word = np.concatenate([np.append(x, end)[line] for x, line in zip(own, lines)])
+    doc = np.concatenate([x + n for x, n in zip(docs, np.cumsum([0, *map(len, ids)]))])
+    before, before2 = np.full(len(word), end), np.full(len(word), end)
+    before[1:] = word[:-1]
+    before2[2:] = np.where(before[1:-1] == end, end, word[:-2]) if len(word) > 2 else before2[2:]
+    before2[before == end] = end
+    _, context = np.unique(before2 * (end + 1) + before, return_inverse=True)
+    _, at, sequence = np.unique(context * (end + 1) + word, return_index=True, return_inverse=True)
+    pairs, times = np.unique(sequence * n_docs + doc, return_counts=True)
+    sequence, doc, ids = pairs // n_docs, pairs % n_docs, np.concatenate(ids)
+    trained = np.bincount(sequence, times * np.concatenate(learn)[doc])
+    small = lambda x: x.astype(np.int32)
+    return _row({
+        "words": pa.concat_arrays([pa.concat_arrays(spelled).take(pa.array(first)), pa.array([_END])]),
+        "learned": np.bincount(word[at], trained, end + 1).astype(np.int64), "hashes": np.append(merged[first], np.uint64(1)).view(np.int64),
+        "before2": small(before2[at]), "before": small(before[at]), "word": small(word[at]), "trained": small(trained),
+        "ids": ids.astype(np.int64), "sizes": small(np.bincount(sequence)), "holders": small(doc), "times": small(times)}, slice=number)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task: a row per slice of texts.
 
     ``words`` are its distinct words and ``learned`` their counts in training
-    texts.  ``sizes`` tells how many documents hold each word; ``holders``
-    (places in ``ids``) and ``times`` list those documents, word after word.
+    texts.  ``before2``, ``before`` and ``word`` are its distinct sequences of
+    three words as places in ``words``, and ``trained`` their counts in
+    training texts.  ``sizes`` tells how many documents hold each sequence;
+    ``holders`` (places in ``ids``) and ``times`` list those documents,
+    sequence after sequence.
     """
     number, parts, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
@@ -244,16 +267,7 @@ def fit(words: DataFrame) -> Model:
         flat = [np.zeros((1, n)) for n in (1, 1 << CONTEXT_BITS)]
         return Model([np.array([-1])] * (ORDER + 1), [flat[0]] * (ORDER + 1), [flat[1] + 1] * (ORDER + 1), 0, 0, 0.5)
     total, types, once, twice = (int(x) for x in level[-1][2])
-    model = Model(*sample([level[k] for k in range(ORDER + 1)]), total, types, min(0.95, max(0.05, once / max(1, once + 2 * twice))))
-    sent = words.sparkSession.sparkContext.broadcast(model)
-
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([float(sent.value.spell(batch.column(0)).sum())])], ["p"])
-
-    known = words.select("word").mapInArrow(spelled, "p double").agg(F.sum("p")).first()[0]
-    model.new = max(1e-6, 1 - known)
-    return model
+    return Model(*sample([level[k] for k in range(ORDER + 1)]), total, types, min(0.95, max(0.05, once / max(1, once + 2 * twice))))
 
 
 def _word_scores(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -267,13 +281,89 @@ def _word_scores(sent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _document_sums(total: int, types: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Task: tokens, known tokens, base score and model score of a slice's documents, from the scores of its words."""
+def _lists(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The lists of each column, joined."""
+    return [pa.concat_arrays([x.flatten() for x in table[name].chunks]).to_numpy() if len(table) else np.zeros(0) for name in names]
+
+
+def _with_word_scores(held: pa.Table, scored: pa.Table) -> pa.Table:
+    """A slice with the training count and the log probability of each of its words."""
+    order = np.argsort(scored["place"].to_numpy())
+    known = _row({name: scored[name].to_numpy()[order] for name in ("seen", "score")})
+    return pa.table([*held.columns, *known.columns], [*held.column_names, *known.schema.names])
+
+
+def _by_context(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task: the word sequences of each slice, dealt out by the word in their middle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                hashes, before2, before, word, trained, score = _lists(row, "hashes", "before2", "before", "word", "trained", "score")
+                group = _group(hashes, before, groups)
+                order = np.argsort(group, kind="stable")
+                bounds = np.searchsorted(group[order], np.arange(groups + 1))
+                for number in np.flatnonzero(np.diff(bounds)):
+                    at = order[bounds[number]:bounds[number + 1]]
+                    yield _row({"before2": hashes[before2[at]], "before": hashes[before[at]], "word": hashes[word[at]], "trained": trained[at],
+                                "base": score[word[at]].astype(np.float32)}, slice=row["slice"][0].as_py(), part=int(number))
+
+    return run
+
+
+def _group(hashes: np.ndarray, before: np.ndarray, groups: int) -> np.ndarray:
+    return (mix(hashes.view(np.uint64)) % np.uint64(groups)).astype(np.int64)[before]
+
+
+def context_scores(before2: np.ndarray, before: np.ndarray, word: np.ndarray, trained: np.ndarray, base: np.ndarray, seed: int = 1) -> np.ndarray:
+    """Log probability of each word after the two before it.
+
+    ``trained`` counts the sequence in training, where equal sequences are
+    added up, and ``base`` is the word's probability without context.  All
+    sequences with the same ``before`` must be given together.
+    """
+    number = lambda *x: np.unique(x[0] if len(x) == 1 else x[0] * (int(x[1].max()) + 1) + x[1], return_index=True, return_inverse=True)[1:]
+    (_, short), (_, far), (_, said) = number(before), number(before2), number(word)
+    at2, dish2 = number(short, said)
+    _, long = number(short, far)
+    at3, dish3 = number(long, said)
+    rooms, up, base = (short[at2], long[at3]), dish2[at3], base[at2]
+    customers = [None, np.bincount(dish3, trained)]
+    tables = [None, np.minimum(customers[1], 1)]
+    customers[0] = np.bincount(up, tables[1])
+    tables[0] = np.minimum(customers[0], 1)
+
+    def probability(k: int, expected: np.ndarray) -> np.ndarray:
+        guests, opened = (np.bincount(rooms[k], x[k])[rooms[k]] for x in (customers, tables))
+        return (customers[k] - DISCOUNT * tables[k] + (STRENGTH + DISCOUNT * opened) * expected) / (STRENGTH + guests)
+
+    rng, total = np.random.default_rng(seed), np.zeros(len(up))
+    for sweep in range(SWEEPS):
+        tables[1] = np.minimum(seat(customers[1], probability(0, base)[up], tables[1], rooms[1], rng), customers[1])
+        customers[0] = np.bincount(up, tables[1])
+        tables[0] = np.minimum(seat(customers[0], base, tables[0], rooms[0], rng), customers[0])
+        if sweep >= BURN_IN:
+            total += probability(1, probability(0, base)[up])
+    return np.log10(total / (SWEEPS - BURN_IN))[dish3]
+
+
+def _seated(rows: pa.Table) -> pa.Table:
+    """Scores of the word sequences of one group of contexts, for each slice that holds some."""
+    *sequences, base = _lists(rows, "before2", "before", "word", "trained", "base")
+    scores = context_scores(*sequences, 10.0 ** base.astype(float), seed=rows["part"][0].as_py())
+    ends = np.cumsum([0, *pa.compute.list_value_length(rows["word"]).to_numpy()]).astype(np.int32)
+    return pa.table({"slice": rows["slice"], "part": rows["part"], "scores": pa.ListArray.from_arrays(pa.array(ends), pa.array(scores.astype(np.float32)))})
+
+
+def _document_sums(total: int, types: int, groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Task: tokens, known tokens, base score and model score of a slice's documents, from the scores of its word sequences."""
 
     def run(held: pa.Table, scored: pa.Table) -> pa.Table:
-        ids, sizes, doc, times = (held[name].combine_chunks().flatten().to_numpy() for name in ("ids", "sizes", "holders", "times"))
-        order = np.argsort(scored["place"].to_numpy())
-        seen, score = (np.repeat(scored[name].to_numpy()[order], sizes) for name in ("seen", "score"))
+        hashes, before, word, seen, ids, sizes, doc, times = _lists(held, "hashes", "before", "word", "seen", "ids", "sizes", "holders", "times")
+        score = np.zeros(len(word))
+        score[np.argsort(_group(hashes, before, groups), kind="stable")] = _lists(scored.sort_by("part"), "scores")[0]
+        seen, score = np.repeat(seen[word], sizes), np.repeat(score, sizes)
         base = np.log10((seen + 0.1) / (total + 0.1 * (types + 1)))
         tokens, known, base, score = (np.bincount(doc, times * x, len(ids)) for x in (1, seen > 0, base, score))
         return pa.table({"doc_id": ids, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": score})
@@ -281,9 +371,13 @@ def _document_sums(total: int, types: int) -> Callable[[pa.Table, pa.Table], pa.
     return run
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written as Parquet and read again; takes far less room than a checkpoint."""
-    df.write.option("compression", "zstd").parquet(path)
+def _stored(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+    """``df`` written as Parquet and read again; takes far less room than a checkpoint.
+
+    Spark reads thousands of rows of a file at once, so rows as large as
+    slices need files of few rows.
+    """
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -299,15 +393,21 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
     folder = f"{output_dir(docs.sparkSession, 'language-model')}/{uuid.uuid4().hex}"
-    slices = _stored(texts.mapInArrow(_slices, _SLICE_ROW), f"{folder}/slices")
+    slices = _stored(texts.mapInArrow(_slices, _SLICE_ROW), f"{folder}/slices", 2)
     entries = (slices.select(F.col("slice").alias("of"), F.posexplode(F.arrays_zip("words", "learned")).alias("place", "entry"))
                .select("of", "place", F.col("entry.words").alias("word"), "entry.learned"))
     words = _stored(entries.groupBy("word").agg(F.sum("learned").alias("seen")), f"{folder}/words")
     model = fit(words)
     scored = words.mapInArrow(_word_scores(docs.sparkSession.sparkContext.broadcast(model)), "word binary, seen long, score double")
     back = entries.join(scored, "word").select("of", "place", "seen", "score")
-    sums = slices.drop("words", "learned").groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(
-        _document_sums(model.total, model.types), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    filled = _stored(slices.drop("words", "learned").groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(
+        _with_word_scores, f"slice long, {_SEQUENCES}, seen array<long>, score array<double>"), f"{folder}/scored", 2)
+    groups = 1 + (filled.agg(F.sum(F.size("word").cast("long"))).first()[0] or 0) // _GROUP
+    dealt = filled.select("slice", "hashes", "before2", "before", "word", "trained", "score").mapInArrow(
+        _by_context(groups), "slice long, part long, before2 array<long>, before array<long>, word array<long>, trained array<int>, base array<float>")
+    seated = dealt.groupBy("part").applyInArrow(_seated, "slice long, part long, scores array<float>")
+    sums = filled.drop("before2", "trained", "score").groupBy("slice").cogroup(seated.groupBy("slice")).applyInArrow(
+        _document_sums(model.total, model.types, groups), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

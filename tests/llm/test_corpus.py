@@ -203,6 +203,23 @@ def test_language_model(docs):
         assert row.score < 0
 
 
+def test_language_model_knows_order_and_spelling(spark):
+    lines = ["the train leaves the old station at noon", "a late train waits near the old bridge", "the station master waits at the bridge"]
+    tried = [lines[0], "noon old the at station leaves train the", "the stationed", "the qxzvkjwpy"]
+    rows = [(k, text) for k, text in enumerate(tried)] + [(10 + k, lines[k % 3]) for k in range(30)]
+    scores = {r.doc_id: r.score for r in pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 10).collect()}
+    assert scores[0] > scores[1] + 3
+    assert scores[2] > scores[3] + 1
+
+
+def test_context_probabilities_add_up_to_one():
+    rng = np.random.default_rng(1)
+    before2, before, word = (x.ravel() for x in np.meshgrid(*[np.arange(6)] * 3))
+    base = np.array([0.3, 0.25, 0.2, 0.15, 0.07, 0.03])
+    scores = pitman_yor.context_scores(before2, before, word, rng.poisson(2, len(word)), base[word])
+    assert np.bincount(before2 * 6 + before, 10 ** scores) == pytest.approx(np.ones(36))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert remove_repeated_passages(none, sketch_bits=16).count() == similar_groups(none).count() == edit_likeness(none).count() == 0
