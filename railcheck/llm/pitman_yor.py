@@ -207,14 +207,14 @@ def _joined(number: int, parts: list[tuple]) -> pa.RecordBatch:
     _, context = np.unique(before2 * (end + 1) + before, return_inverse=True)
     _, at, sequence = np.unique(context * (end + 1) + word, return_index=True, return_inverse=True)
     pairs, times = np.unique(sequence * n_docs + doc, return_counts=True)
-    sequence, doc, ids = pairs // n_docs, pairs % n_docs, np.concatenate(ids)
+    sequence, doc, ids = pairs // n_docs, pairs % n_docs, pa.concat_arrays(ids)
     trained = np.bincount(sequence, times * np.concatenate(learn)[doc])
     small = lambda x: x.astype(np.int32)
     return _row({
         "words": pa.concat_arrays([pa.concat_arrays(spelled).take(pa.array(first)), pa.array([_END])]),
         "learned": np.bincount(word[at], trained, end + 1).astype(np.int64), "hashes": np.append(merged[first], np.uint64(1)).view(np.int64),
         "before2": small(before2[at]), "before": small(before[at]), "word": small(word[at]), "trained": small(trained),
-        "ids": ids.astype(np.int64), "sizes": small(np.bincount(sequence)), "holders": small(doc), "times": small(times)}, slice=number)
+        "ids": ids, "sizes": small(np.bincount(sequence)), "holders": small(doc), "times": small(times)}, slice=number)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +229,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     number, parts, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
-        ids, learn = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2))
+        ids, learn = batch.column(1), batch.column(2).to_numpy(zero_copy_only=False)
         for texts in text_slices(batch.column(0)):
             rows = slice(texts.first_row, texts.first_row + len(texts))
             parts.append((*_counted(texts), ids[rows], learn[rows]))
@@ -360,7 +360,8 @@ def _document_sums(total: int, types: int, groups: int) -> Callable[[pa.Table, p
     """Task: tokens, known tokens, base score and model score of a slice's documents, from the scores of its word sequences."""
 
     def run(held: pa.Table, scored: pa.Table) -> pa.Table:
-        hashes, before, word, seen, ids, sizes, doc, times = _lists(held, "hashes", "before", "word", "seen", "ids", "sizes", "holders", "times")
+        hashes, before, word, seen, sizes, doc, times = _lists(held, "hashes", "before", "word", "seen", "sizes", "holders", "times")
+        ids = pa.concat_arrays([x.flatten() for x in held["ids"].chunks])
         score = np.zeros(len(word))
         score[np.argsort(_group(hashes, before, groups), kind="stable")] = _lists(scored.sort_by("part"), "scores")[0]
         seen, score = np.repeat(seen[word], sizes), np.repeat(score, sizes)
@@ -387,11 +388,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     The model learns from rows where ``learn`` is true.  ``score`` is the
     log10 probability of the whole text (A-Z read as a-z), with its end as a
     last token; ``base_score`` is that of an additively smoothed unigram
-    model.  A NULL text counts as empty.  Rows that repeat a ``doc_id`` are
-    added up, and rows without one are left out.  Word counts are kept in the
+    model.  A NULL text counts as empty.  Every row of ``docs`` gives one row,
+    also where ``doc_id`` is NULL or repeats.  Word counts are kept in the
     shared output folder.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    texts = docs.select("text", F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"))
     folder = f"{output_dir(docs.sparkSession, 'language-model')}/{uuid.uuid4().hex}"
     slices = _stored(texts.mapInArrow(_slices, _SLICE_ROW), f"{folder}/slices", 2)
     entries = (slices.select(F.col("slice").alias("of"), F.posexplode(F.arrays_zip("words", "learned")).alias("place", "entry"))
@@ -408,6 +409,4 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     seated = dealt.groupBy("part").applyInArrow(_seated, "slice long, part long, scores array<float>")
     sums = filled.drop("before2", "trained", "score").groupBy("slice").cogroup(seated.groupBy("slice")).applyInArrow(
         _document_sums(model.total, model.types, groups), "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    return sums.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -212,6 +212,12 @@ def test_language_model_knows_order_and_spelling(spark):
     assert scores[2] > scores[3] + 1
 
 
+def test_language_model_returns_every_row(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b c"), (None, "a"), (None, None)], "doc_id long, text string")
+    found = pitman_yor.score_texts(rows, F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 2), (1, 3), (1, 4)]
+
+
 def test_context_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
     before2, before, word = (x.ravel() for x in np.meshgrid(*[np.arange(6)] * 3))
