@@ -10,7 +10,7 @@ eight bytes also stand up to ``MAX_LAG`` bytes earlier, which shows stuttering
 text that no short filter could recognise from the bytes alone.
 
 The network learns from a bounded sample of labelled documents
-(``TRAIN_DOCS``, with ``TRAIN_EXCERPTS`` excerpts of ``CHUNK`` characters from
+(``TRAIN_DOCS``, with ``TRAIN_EXCERPTS`` excerpts of ``CHUNK`` bytes from
 each) and has about two thousand weights, so it travels with the task.
 """
 
@@ -124,14 +124,14 @@ class Scorer:
         return 1 / (1 + np.exp(-(_pool(blocks, bounds) @ self.net.out + self.net.base)))
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Network:
+def train(texts: list[str | bytes], labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 1) -> Network:
     """Fit a network by Adam on excerpts cut to TRAIN_EXCERPTS chunks."""
     rng = np.random.default_rng(seed)
     length = TRAIN_EXCERPTS * CHUNK
     data = np.zeros((len(texts), length + WIDTH - 1), np.uint8)
     sizes = np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
-        raw = text.encode()[:length]
+        raw = (text.encode() if isinstance(text, str) else text)[:length]
         data[i, :len(raw)] = np.frombuffer(raw, np.uint8)
         sizes[i] = max(1, -(-len(raw) // CHUNK))
     flags = repeats(np.pad(data, ((0, 0), (0, MAX_LAG))).ravel()).reshape(len(texts), -1)[:, :data.shape[1]]
@@ -176,7 +176,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 6
 
 
 def _excerpts(text: Column) -> Column:
-    """Whole text up to TRAIN_EXCERPTS chunks, else evenly spaced excerpts of it."""
+    """Bytes of the whole text up to TRAIN_EXCERPTS chunks, else of evenly spaced excerpts of it."""
+    text = text.cast("binary")
     gap = (F.length(text) - CHUNK) / (TRAIN_EXCERPTS - 1)
     parts = [text.substr((gap * k).cast("int") + 1, F.lit(CHUNK)) for k in range(TRAIN_EXCERPTS)]
     return F.when(F.length(text) <= CHUNK * TRAIN_EXCERPTS, text).otherwise(F.concat(*parts))

@@ -103,6 +103,14 @@ def test_quality_on_held_out_texts():
     assert np.allclose(together, [scorer(pa.array([t], pa.string()))[0] for t in odd]) and together[0] == together[1]
 
 
+def test_quality_learns_from_all_excerpts_of_any_script(spark):
+    texts = ["short", "Ж" * 900, "".join(chr(0x4E00 + k) for k in range(3000))]
+    found = [bytes(r[0]) for r in spark.createDataFrame([(t,) for t in texts], "text string").select(quality._excerpts(F.col("text"))).collect()]
+    length = quality.TRAIN_EXCERPTS * quality.CHUNK
+    assert [len(x) for x in found] == [5, length, length]
+    assert all(x[-quality.CHUNK:] == t.encode()[-quality.CHUNK:] for x, t in zip(found[1:], texts[1:]))
+
+
 def test_pieces_equal_the_library_and_decode_back():
     from sentencepiece import SentencePieceProcessor
 
