@@ -44,9 +44,10 @@ def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}")
 
 
-def record(kind: str, url: str | None, page_id: int, payload: bytes, length: int, digest: str, refers_to: int | None) -> bytes:
+def record(kind: str, url: str | None, page_id: int | None, payload: bytes, length: int, digest: str, refers_to: int | None) -> bytes:
     """One WARC/1.1 record.  A revisit has no block but keeps digest and length of the full payload."""
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>",
              "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {' '.join((url or '').split())}",
              f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Payload-Length: {length}"]
     if refers_to is not None:
@@ -145,8 +146,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     Returns the index of all records: ``path, offset, size``.  The folder
     must be one that all workers share and that pyarrow can write to.  NULL
     pages have an empty payload.  ``page_id`` should be unique: rows that
-    repeat one and have equal payloads all become responses.  Other columns
-    are ignored.
+    repeat one and have equal payloads all become responses.  A page without
+    ``page_id`` is a response with a random record id, which reads back as
+    NULL.  Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     full = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("length"))
@@ -174,7 +176,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
     def number(name: str | None) -> int | None:
-        return None if name is None else int(name.strip("<>").rpartition(":")[2])
+        return int(name.strip("<>").rpartition(":")[2]) if name and name.startswith("<urn:page:") else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, opened, source = _open(folder)[0], None, None

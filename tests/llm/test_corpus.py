@@ -185,6 +185,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(rows[2].payload).decode() == "é" * 600
 
 
+def test_archives_keep_pages_without_id(spark, tmp_path):
+    pages = [(None, "u", "é" * 600), (None, "v", "é" * 600), (3, "w", "é" * 600), (None, None, None)]
+    index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))
+    rows = warc.read_archives(index, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.record_type, r.payload_bytes) for r in rows) == [
+        (0, "response", 0), (0, "response", 1200), (0, "response", 1200), (3, "response", 1200)]
+
+
 @pytest.mark.parametrize("n", [1, 2, 24, 25, 1003])
 def test_permutation_and_shards(spark, n):
     numbers = spark.range(n)
