@@ -17,10 +17,13 @@ from .quality import fit_quality, score_quality
 from .pieces import encode_texts
 from .shards import assign_shards
 from .similar import similar_groups
+from .token_counts import count_tokens
 from .warc import read_archives, write_archives
 
 #: Documents that score lower count as poor.
 QUALITY_THRESHOLD = 0.3
+#: Tokens that fit into one training sequence.
+TOKEN_LIMIT = 1024
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,3 +98,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model learned outside the held-out fold."""
     return score_texts(_table(spark, data_dir, "documents"), _fold(10) != 0).select(
         "doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than one training sequence."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                                     "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
