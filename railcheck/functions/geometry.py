@@ -34,6 +34,14 @@ def point_key(p: Column) -> Column:
     return F.struct(zero_safe(p["lon"]).alias("lon"), zero_safe(p["lat"]).alias("lat"))
 
 
+def line_edges(line: Column) -> Column:
+    """The edges of a line as structs ``u, v``; a single vertex is an edge without length."""
+    n = F.size(line)
+    pairs = F.zip_with(F.slice(line, 1, F.greatest(n - 1, F.lit(1))), F.slice(line, 2, F.greatest(n - 1, F.lit(1))),
+                       lambda a, b: F.struct(a.alias("u"), b.alias("v")))
+    return F.when(n == 1, F.array(F.struct(line[0].alias("u"), line[0].alias("v")))).otherwise(pairs)
+
+
 def distinct_vertex_count_at_least_two(line: Column) -> Column:
     """True when a line has at least two different vertices."""
     first = line[0]
@@ -64,7 +72,7 @@ def point_wkt(lon: Column, lat: Column, scale: int = 8) -> Column:
 
 
 __all__ = [
-    "usable_line", "clean_line", "clean_point", "zero_safe", "point_key",
+    "usable_line", "clean_line", "clean_point", "zero_safe", "point_key", "line_edges",
     "distinct_vertex_count_at_least_two", "lon_values", "lat_values",
     "plain_decimal_text", "point_wkt", "valid_lon_lat", "valid_point",
 ]

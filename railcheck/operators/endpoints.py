@@ -9,15 +9,15 @@ from ..functions.geometry import usable_line, zero_safe
 from ..functions.sql_text import usable_line_sql
 
 
-def segment_endpoints(segments: DataFrame) -> DataFrame:
-    """First and last vertex of every usable segment, as kind 'start' / 'end'.
+def segment_endpoints(segments: DataFrame, *more: str) -> DataFrame:
+    """First and last vertex of every usable segment, as kind 'start' / 'end'; ``more`` names further columns to keep.
 
     Both rows come from one scan: ``inline`` over a two-element array is the
     rows of a ``UNION ALL`` without reading the table twice.
     """
     geom = F.col("geom")
     return (segments.where(usable_line(geom))
-            .select("segment_id", F.inline(F.array(
+            .select("segment_id", *more, F.inline(F.array(
                 F.struct(F.lit("start").alias("kind"), geom[0].alias("pt")),
                 F.struct(F.lit("end").alias("kind"), F.element_at(geom, -1).alias("pt"))))))
 

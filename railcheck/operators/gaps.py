@@ -20,6 +20,8 @@ Plan
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ from .endpoints import segment_endpoints, with_point_key
 DEFAULT_GAP_M = 5.0
 
 
-def _distinct_points(endpoints: DataFrame) -> DataFrame:
+def distinct_points(endpoints: DataFrame) -> DataFrame:
+    """The distinct exact points of endpoints, with Earth-centred coordinates."""
     keyed = with_point_key(endpoints)
     points = keyed.select("klon", "klat").distinct()
     x, y, z = ecef(F.col("klon"), F.col("klat"))
@@ -78,14 +81,24 @@ def endpoint_gaps(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> Da
     segments can give up to four rows; endpoints already joined to a third
     segment still count.  ``position_wkt`` is the planar midpoint in degrees.
     """
+    return gap_locations(close_endpoints(segment_endpoints(segments), threshold_m))
+
+
+def close_endpoints(endpoints: DataFrame, threshold_m: float, keep: Sequence[str] = ()) -> DataFrame:
+    """Pairs of endpoints of different segments within ``threshold_m`` that do not coincide, the lesser segment first.
+
+    Columns: ``segment_a, kind_a, segment_b, kind_b, distance_m``, the points
+    ``pa`` and ``pb``, and those of ``keep`` once for each end, as ``<name>_a``
+    and ``<name>_b``.
+    """
     # Endpoints are read three times (points, and both sides of the
     # expansion); materialising them once avoids re-reading every vertex.
-    ends = cut_lineage(with_point_key(segment_endpoints(segments)))
-    pairs = close_point_pairs(cut_lineage(_distinct_points(ends)), threshold_m)
+    ends = cut_lineage(with_point_key(endpoints))
+    pairs = close_point_pairs(cut_lineage(distinct_points(ends)), threshold_m)
     a = ends.select(F.col("segment_id").alias("s1"), F.col("kind").alias("k1"), F.col("pt").alias("p1"),
-                    F.col("klon").alias("alon"), F.col("klat").alias("alat"))
+                    F.col("klon").alias("alon"), F.col("klat").alias("alat"), *[F.col(c).alias(f"{c}1") for c in keep])
     b = ends.select(F.col("segment_id").alias("s2"), F.col("kind").alias("k2"), F.col("pt").alias("p2"),
-                    F.col("klon").alias("blon"), F.col("klat").alias("blat"))
+                    F.col("klon").alias("blon"), F.col("klat").alias("blat"), *[F.col(c).alias(f"{c}2") for c in keep])
     joined = (pairs.join(a, ["alon", "alat"]).join(b, ["blon", "blat"])
               .where(F.col("s1") != F.col("s2")))
     first = F.col("s1") < F.col("s2")
@@ -93,11 +106,11 @@ def endpoint_gaps(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M) -> Da
     def pick(x: str, y: str) -> Column:
         return F.when(first, F.col(x)).otherwise(F.col(y))
 
-    out = joined.select(
+    kept = [pick(f"{c}{x}", f"{c}{y}").alias(f"{c}_{side}") for c in keep for side, x, y in (("a", 1, 2), ("b", 2, 1))]
+    return joined.select(
         pick("s1", "s2").alias("segment_a"), pick("k1", "k2").alias("kind_a"),
         pick("s2", "s1").alias("segment_b"), pick("k2", "k1").alias("kind_b"),
-        "distance_m", pick("p1", "p2").alias("pa"), pick("p2", "p1").alias("pb"))
-    return gap_locations(out)
+        "distance_m", pick("p1", "p2").alias("pa"), pick("p2", "p1").alias("pb"), *kept)
 
 
 def gap_locations(pairs: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ the session's shared folder (see :func:`railcheck.session.output_dir`).
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import area_reports, areas, cleaning, components, ingest, near_duplicates, predict, validation
+from ..operators import (area_reports, areas, bridges, cleaning, components, history, ingest, junctions, near_duplicates, predict,
+                         validation)
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
@@ -24,6 +26,9 @@ from ..sources import osm, sinks
 from ..sources.tables import read_areas, read_segments, read_stations, read_table, table_path
 from .load import DEFAULT_PLACE
 
+#: The past state that today's network is compared with.
+COMPARED_WITH = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
 
 # --- measurements -----------------------------------------------------------
 
@@ -85,6 +90,26 @@ def gap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_ops.gap_chains(read_segments(spark, data_dir), 5.0)
 
 
+def gap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.gap_changes(_raw_features(spark, data_dir), COMPARED_WITH, 5.0)
+
+
+def component_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bridges.component_bridges(read_segments(spark, data_dir), 5.0)
+
+
+def missed_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return junctions.missed_junctions(read_segments(spark, data_dir), 5.0)
+
+
+def track_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return junctions.track_crossings(read_segments(spark, data_dir))
+
+
+def gauge_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return junctions.gauge_breaks(_raw_features(spark, data_dir))
+
+
 # --- duplicates -------------------------------------------------------------
 
 def duplicate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
