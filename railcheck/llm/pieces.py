@@ -34,8 +34,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
-#: Characters of text whose distinct words are encoded together.
-_BATCH_CHARS = 2_000_000
+#: Characters of text whose distinct words are collected, and of distinct words that are encoded together.
+_BATCH_CHARS, _WORD_CHARS = 2_000_000, 300_000
 #: Pairs of pieces that a worker remembers.
 _KNOWN_PAIRS = 400_000
 
@@ -229,6 +229,19 @@ def encode_words(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarr
     return ids.astype(np.int32), np.searchsorted(word, np.arange(len(words) + 1))
 
 
+def _encode_in_runs(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`encode_words` for runs of words of bounded length, which bounds its memory."""
+    ends = np.cumsum([len(w) for w in words])
+    ids, bounds, low = [], [np.zeros(1, np.int64)], 0
+    while low < len(words):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + _WORD_CHARS, "right")))
+        own, cuts = encode_words(words[low:high], pieces)
+        ids.append(own)
+        bounds.append(bounds[-1][-1] + cuts[1:])
+        low = high
+    return np.concatenate(ids), np.concatenate(bounds)
+
+
 def encode(texts: list[str | None], pieces: Pieces) -> pa.ListArray:
     """Piece ids of every text; NULL stays NULL and an empty text has none."""
     split = [pieces.words.findall(_MARK + text.replace(" ", _MARK)) if text else [] for text in texts]
@@ -237,7 +250,7 @@ def encode(texts: list[str | None], pieces: Pieces) -> pa.ListArray:
     if not index:
         ids, sizes = np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
     else:
-        own, bounds = encode_words(list(index), pieces)
+        own, bounds = _encode_in_runs(list(index), pieces)
         used = np.fromiter(map(index.__getitem__, chain.from_iterable(split)), np.int64, sum(counts))
         lengths = np.diff(bounds)[used]
         ends = np.cumsum(lengths)
