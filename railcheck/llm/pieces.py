@@ -36,8 +36,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
 #: Characters of text whose distinct words are collected, and of distinct words that are encoded together.
 _BATCH_CHARS, _WORD_CHARS = 2_000_000, 300_000
-#: Pairs of pieces that a worker remembers.
-_KNOWN_PAIRS = 400_000
+#: A worker remembers pairs of pieces in a table of two to this power places.
+_PAIR_BITS = 20
 
 
 def default_model() -> str:
@@ -73,7 +73,7 @@ class Pieces:
         # A piece's left and right edge over time: (text at the edge, rank at which it is absorbed).
         self._left: dict[int, list[tuple[str, float]]] = {}
         self._right: dict[int, list[tuple[str, float]]] = {}
-        self._apart: dict[int, bool] = {}
+        self._pairs, self._pair_apart = np.full(1 << _PAIR_BITS, -1), np.zeros(1 << _PAIR_BITS, bool)
         own = []
         for text in sorted(ids, key=len):
             halves = self._halves(text)
@@ -127,14 +127,12 @@ class Pieces:
         """Whether pieces stay apart when their joint text is encoded; negative ids are characters without piece."""
         plain = (left >= 0) & (right >= 0)
         codes, back = np.unique(left[plain] << 32 | right[plain], return_inverse=True)
-        found, known = np.zeros(len(codes), bool), self._apart
-        if len(known) > _KNOWN_PAIRS:
-            known.clear()
-        for k, code in enumerate(codes.tolist()):
-            stays = known.get(code)
-            if stays is None:
-                stays = known[code] = self._stay_apart(code >> 32, code & 0xFFFFFFFF)
-            found[k] = stays
+        place = (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+        found = self._pair_apart[place]
+        # A pair that is new, or whose place another one has taken, is judged anew.
+        new = np.flatnonzero(self._pairs[place] != codes)
+        found[new] = [self._stay_apart(code >> 32, code & 0xFFFFFFFF) for code in codes[new].tolist()]
+        self._pairs[place[new]], self._pair_apart[place[new]] = codes[new], found[new]
         out = np.ones(len(left), bool)
         out[plain] = found[back]
         return out
