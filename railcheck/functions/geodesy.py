@@ -10,8 +10,8 @@ Method
   ellipsoid.  For two points the straight chord ``c`` between them is turned
   into an arc with ``2 R asin(c / 2R)``.  Up to 100 km this agrees with the
   ellipsoidal geodesic (Vincenty) within 1.1e-7 relative.
-* Longer separations (remote stations) use Lambert's closed-form formula,
-  within 2e-6 relative of Vincenty at any range, with no iteration.
+* Longer separations (remote stations) use Thomas's closed-form formula,
+  within 1e-7 relative of Vincenty up to 15,000 km, with no iteration.
 * An edge follows the ellipsoid in the plane through both its ends and the
   surface normal at its middle, which stays within millimetres of the geodesic
   over 100 km.  Point-to-edge distances take the foot of the perpendicular in
@@ -33,7 +33,7 @@ WGS84_E2 = WGS84_F * (2.0 - WGS84_F)
 WGS84_B = WGS84_A * (1.0 - WGS84_F)
 MEAN_RADIUS = 6371008.8
 
-#: Chords longer than this (metres) are measured with Lambert's formula.
+#: Chords longer than this (metres) are measured with :func:`long_distance`.
 LONG_CHORD_M = 100000.0
 
 Vec = Tuple[Column, Column, Column]
@@ -89,27 +89,27 @@ def chord_to_arc(c: Column) -> Column:
     return _lit(2.0 * MEAN_RADIUS) * F.asin(F.least(c / _lit(2.0 * MEAN_RADIUS), _lit(1.0)))
 
 
-def lambert(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Lambert's closed-form ellipsoidal distance in metres, for long separations.
+def long_distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Ellipsoidal distance in metres for long separations, in closed form.
 
-    The central angle is taken between reduced-latitude unit vectors and
-    corrected to first order in the flattening.  Against Vincenty's inverse
-    method it stays within 2e-6 relative at every range; it needs no
-    iteration, so it compiles into flat generated code.
+    The central angle between reduced latitudes is corrected to second order
+    in the flattening (P. D. Thomas, "Spheroidal geodesics, reference systems
+    and local geometry", 1970).  It needs no iteration, so it compiles into
+    flat generated code.
     """
     f = WGS84_F
     b1 = F.atan(_lit(1.0 - f) * F.tan(F.radians(lat1)))
     b2 = F.atan(_lit(1.0 - f) * F.tan(F.radians(lat2)))
-    l1, l2 = F.radians(lon1), F.radians(lon2)
-    v1 = (F.cos(b1) * F.cos(l1), F.cos(b1) * F.sin(l1), F.sin(b1))
-    v2 = (F.cos(b2) * F.cos(l2), F.cos(b2) * F.sin(l2), F.sin(b2))
-    sigma = _lit(2.0) * F.asin(F.least(chord(v1, v2) / 2.0, _lit(1.0)))
-    p = (b1 + b2) / 2.0
-    q = (b2 - b1) / 2.0
-    half = sigma / 2.0
-    x = (sigma - F.sin(sigma)) * F.pow(F.sin(p) * F.cos(q) / F.cos(half), 2)
-    y = (sigma + F.sin(sigma)) * F.pow(F.cos(p) * F.sin(q) / F.sin(half), 2)
-    return _lit(WGS84_A) * (sigma - _lit(f / 2.0) * (x + y))
+    sin_mean2, sin_half2 = F.pow(F.sin((b1 + b2) / 2.0), 2), F.pow(F.sin((b2 - b1) / 2.0), 2)
+    haversine = sin_half2 + (1.0 - sin_half2 - sin_mean2) * F.pow(F.sin(F.radians(lon2 - lon1) / 2.0), 2)
+    d = 2.0 * F.asin(F.sqrt(F.least(haversine, _lit(1.0))))
+    u = 2.0 * sin_mean2 * (1.0 - sin_half2) / (1.0 - haversine)
+    v = 2.0 * sin_half2 * (1.0 - sin_mean2) / haversine
+    x, y, t, e = u + v, u - v, d / F.sin(d), 2.0 * F.cos(d)
+    t4 = 4.0 * t * t
+    first = (t * x - y) * (f / 4.0)
+    second = (x * (t4 * e + (t - (t4 * e - e) / 2.0) * x) - y * (2.0 * t4 + e * y) + t4 * x * y) * (f * f / 64.0)
+    return _lit(WGS84_A) * F.sin(d) * (t - first + second)
 
 
 def distance_from_ecef(lon1: Column, lat1: Column, p1: Vec,
@@ -117,7 +117,7 @@ def distance_from_ecef(lon1: Column, lat1: Column, p1: Vec,
     """Geodesic distance given both points' lon/lat and ECEF coordinates."""
     c = chord(p1, p2)
     return F.when(c <= LONG_CHORD_M, chord_to_arc(c)).otherwise(
-        F.coalesce(F.nanvl(lambert(lon1, lat1, lon2, lat2), F.lit(None).cast("double")), chord_to_arc(c)))
+        F.coalesce(F.nanvl(long_distance(lon1, lat1, lon2, lat2), F.lit(None).cast("double")), chord_to_arc(c)))
 
 
 def distance(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
@@ -136,7 +136,7 @@ def line_length(line: Column) -> Column:
     The caller decides validity; this only sums.  Each vertex is placed in
     Earth-centred coordinates once (``transform``), then ``zip_with`` over the
     line shifted by one vertex measures the edges, so a segment is measured
-    in its own row with no explode or shuffle.  Lambert's branch is taken
+    in its own row with no explode or shuffle.  The long branch is taken
     only by edges longer than ``LONG_CHORD_M``.
     """
     def place(p: Column) -> Column:
@@ -156,7 +156,7 @@ def line_length(line: Column) -> Column:
     def measure(e: Column) -> Column:
         short = chord_to_arc(e["c"])
         return F.when(e["c"] <= LONG_CHORD_M, short).otherwise(
-            F.coalesce(F.nanvl(lambert(e["lon1"], e["lat1"], e["lon2"], e["lat2"]), F.lit(None).cast("double")), short))
+            F.coalesce(F.nanvl(long_distance(e["lon1"], e["lat1"], e["lon2"], e["lat2"]), F.lit(None).cast("double")), short))
 
     edges = F.transform(F.zip_with(heads, tails, edge), measure)
     return F.when(n <= 1, _lit(0.0)).otherwise(
@@ -215,7 +215,7 @@ def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out
 
     Same formula as :func:`distance`.  The short-range chord formula is
     staged through helper columns (dropped again) so that every expression
-    stays small.  The long-range branch (Lambert) sits inside a higher-order
+    stays small.  The long-range branch sits inside a higher-order
     function: it is evaluated only for rows that need it and is not inlined
     into the generated code, which keeps whole-stage code generation within
     the JVM's method size limit after joins.  With ``max_m`` at most
@@ -234,7 +234,7 @@ def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out
         result = short_d
     else:
         long_d = F.aggregate(F.array(F.lit(0.0)), F.lit(0.0),
-                             lambda _acc, _x: F.nanvl(lambert(c(lon1), c(lat1), c(lon2), c(lat2)),
+                             lambda _acc, _x: F.nanvl(long_distance(c(lon1), c(lat1), c(lon2), c(lat2)),
                                                       F.lit(None).cast("double")))
         result = F.when(c("_d_c") <= LONG_CHORD_M, short_d).otherwise(F.coalesce(long_d, short_d))
     keep = [k for k in staged.columns if not k.startswith("_d_")]

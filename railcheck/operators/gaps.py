@@ -232,8 +232,9 @@ def endpoint_gap_count(segments: DataFrame, threshold_m: float = DEFAULT_GAP_M)
     counts = ends.groupBy("klon", "klat").agg(F.count(F.lit(1)).alias("n"))
     points = counts.select("klon", "klat")
     x, y, z = ecef(F.col("klon"), F.col("klat"))
-    pairs = close_point_pairs(cut_lineage(points.select("klon", "klat", x.alias("x"), y.alias("y"), z.alias("z"))),
-                              threshold_m).select("alon", "alat", "blon", "blat")
+    # Three joins read the close pairs; stored, they are searched for once.
+    pairs = cut_lineage(close_point_pairs(cut_lineage(points.select("klon", "klat", x.alias("x"), y.alias("y"), z.alias("z"))),
+                                          threshold_m).select("alon", "alat", "blon", "blat"))
     na = counts.select(F.col("klon").alias("alon"), F.col("klat").alias("alat"), F.col("n").alias("na"))
     nb = counts.select(F.col("klon").alias("blon"), F.col("klat").alias("blat"), F.col("n").alias("nb"))
     products = pairs.join(na, ["alon", "alat"]).join(nb, ["blon", "blat"]).select(

@@ -20,7 +20,7 @@ from ..operators import (area_reports, areas, bridges, cleaning, components, his
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
-from ..operators import measure, nearest, report
+from ..operators import measure, nearest, radius, report
 from ..session import cut_lineage, output_dir
 from ..sources import osm, sinks
 from ..sources.tables import read_areas, read_segments, read_stations, read_table, table_path
@@ -157,7 +157,7 @@ def qa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = read_segments(spark, data_dir)
     stations = read_stations(spark, data_dir)
     return report.qa_summary(gap_ops.endpoint_gap_count(segments, 5.0), dup.duplicate_pair_count(segments),
-                             nearest.nearest_track_distance(stations, segments), 50.0)
+                             radius.far_station_count(stations, segments, 50.0))
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,11 @@ def write_csv_reports(summary: DataFrame, lengths: DataFrame, path: str) -> None
 
 
 def write_layers(layers: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the map layers at ``path``: one folder for each value of ``layer``, in the order of ``position``."""
-    ordered = layers.orderBy("layer", "position")
+    """Replace the map layers at ``path``: one folder for each value of ``layer``, in the order of ``position``.
+
+    Findings without a position are ordered by their segments, so that they do not share one sort key.
+    """
+    ordered = layers.orderBy("layer", "position", *[c for c in ("segment_a", "segment_b") if c in layers.columns])
     if fmt == "geojson":
         pairs = F.transform("points", lambda p: F.array(p["lon"], p["lat"]))
         coordinates = F.when(F.col("geometry_type") == "Point", F.to_json(F.get(pairs, F.lit(0)))).otherwise(F.to_json(pairs))

@@ -69,7 +69,7 @@ def test_length_rules(spark):
 def test_distance_matches_vincenty_at_all_ranges(spark):
     rng = np.random.default_rng(7)
     rows = []
-    for scale in (5.0, 50.0, 1e3, 1e4, 1e5, 1e6, 5e6):
+    for scale in (5.0, 50.0, 1e3, 1e4, 1e5, 1.2e5, 1e6, 5e6, 1e7, 1.5e7):
         for _ in range(40):
             lon, lat = rng.uniform(-179, 179), rng.uniform(-80, 80)
             ang = scale / 6371e3
@@ -82,7 +82,7 @@ def test_distance_matches_vincenty_at_all_ranges(spark):
     got = G.with_distance(df, "a", "b", "c", "d", "m").collect()
     for r in got:
         want = vincenty(r["a"], r["b"], r["c"], r["d"])
-        assert abs(r["m"] - want) <= max(1e-3, 2e-6 * want), (r, want)
+        assert abs(r["m"] - want) <= max(1e-3, 2e-7 * want), (r, want)
 
 
 @pytest.mark.parametrize("station,edge,metres,tol", [
