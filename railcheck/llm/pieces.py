@@ -20,6 +20,7 @@ Characters that no piece covers become one piece per UTF-8 byte.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -273,6 +274,13 @@ def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
     return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system where its C library can; later stages use the same worker process."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def _mapped(df: DataFrame, fields: list[StructField], convert) -> DataFrame:
     """``df`` with more columns, which ``convert`` makes from a batch."""
     out = StructType([*df.schema.fields, *fields])
@@ -281,6 +289,7 @@ def _mapped(df: DataFrame, fields: list[StructField], convert) -> DataFrame:
         for batch in batches:
             for part, made in convert(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], out.names)
+        _release_memory()
 
     return df.mapInArrow(run, out)
 
