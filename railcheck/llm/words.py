@@ -176,7 +176,8 @@ def shingle_sets(column: pa.Array, size: int, word_commonness: np.ndarray | None
     hashes of a text are sorted and distinct.  With a table of word
     commonness by cell, a shingle's commonness is the sum over its words.
     """
-    for texts in text_slices(column):
+    # Sorting the shingles takes several times the memory of the words alone.
+    for texts in text_slices(column, SLICE_BYTES // 2):
         words = split_words(texts, lower=True)
         counts = np.diff(words.bounds)
         real = inside(words.bounds, size)
