@@ -36,7 +36,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 MODEL_FILE = "piece_bpe_32k.model"
 _MARK = "▁"
 #: Characters of text whose distinct words are collected, and of distinct words that are encoded together.
-_BATCH_CHARS, _WORD_CHARS = 2_000_000, 300_000
+_BATCH_CHARS, _WORD_CHARS = 6_000_000, 300_000
 #: A worker remembers pairs of pieces in a table of two to this power places.
 _PAIR_BITS = 20
 
