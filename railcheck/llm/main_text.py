@@ -29,8 +29,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Share of the page's mean ratio that a path needs to count as content.
 THRESHOLD = 0.5
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+#: A quote opens a value only after "=".  A tag that is never closed ends before the next one, so reading takes linear time.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|
+    <(/?)([a-zA-Z][^\s/><]*+)((?:[^><=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""", re.S | re.X)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++))?+""")
+_TELLING = {"class", "id", "role", "hidden", "aria-hidden"}
+#: Elements nested deeper than this become siblings; browsers do the same, at a greater depth.
+_MAX_DEPTH = 100
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noframes", "xmp", "template"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
@@ -74,7 +79,13 @@ def _skipped(tag: str, attributes: str, inside_article: bool) -> str:
         return found
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" and tag not in _INLINE:
+        if name not in _TELLING:
+            continue
+        if tag in _INLINE:  # part of a sentence, whatever its name
+            if name == "hidden":
+                return "always"
+            continue
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
             return "always"
         if name == "role" and value.lower() in _SKIP_ROLES or name in ("class", "id") and _COMMENTS.search(value):
             return "always"
@@ -118,6 +129,7 @@ def read_blocks(page: str) -> list[Block]:
     asides: set[int] = set()  # numbers of elements left out unless they wrap the article
     skip = 0  # depth of the stack at which a left-out element began
     number, at, length = 0, 0, len(page)
+    endless: set[str] = set()  # inline elements without a further end tag
     current: Block | None = None
 
     def text(part: str) -> None:
@@ -166,9 +178,11 @@ def read_blocks(page: str) -> list[Block]:
         inside_article = any(name in ("article", "main") for name, _ in stack)
         if tag in _INLINE:
             # An inline element that is left out ends with its own end tag.
-            if tag not in _VOID and not skip and _skipped(tag, found[3], inside_article):
+            if tag not in _VOID and tag not in endless and not skip and _skipped(tag, found[3], inside_article):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
                 at = end.end() if end else at
+                if not end:
+                    endless.add(tag)
             continue
         ended = _ENDS_OWN.get(tag, ())
         if tag in _ENDS_P:
@@ -183,6 +197,8 @@ def read_blocks(page: str) -> list[Block]:
         if tag in _VOID:
             continue
         number += 1
+        if len(stack) == _MAX_DEPTH:
+            close(_MAX_DEPTH - 1)
         stack.append((tag, number))
         left_out = "" if skip else _skipped(tag, found[3], inside_article)
         if left_out == "always":
@@ -225,9 +241,6 @@ def main_text(page: str | None) -> str:
     blocks = read_blocks(page or "")
     if not blocks:
         return ""
-    # An article element says where the article is; the ratios then choose among several.
-    marked = [b for b in blocks if any(tag in ("article", "main") for tag, _ in b.path)]
-    blocks = marked or blocks
     totals: dict[tuple[str, ...], list[float]] = {}
     paths = [tuple(tag for tag, _ in block.path) for block in blocks]
     for path, block in zip(paths, blocks):

@@ -37,6 +37,8 @@ WIDTH = 5
 FILTERS = 16
 EMBEDDING = 6
 MAX_LAG = 24
+#: Zero bytes after each text, so that no filter or earlier byte reaches into another text.
+GAP = MAX_LAG + WIDTH
 _SLICE = 1 << 19
 
 
@@ -92,18 +94,18 @@ class Scorer:
         """Probability of good quality for each text; NULL counts as empty."""
         if not len(column):
             return np.zeros(0)
-        gap = [pa.scalar(x, pa.large_string()) for x in ("", "\0" * WIDTH)]
+        gap = [pa.scalar(x, pa.large_string()) for x in ("", "\0" * GAP)]
         padded = pc.binary_join_element_wise(column.cast(pa.large_string()).fill_null(""), *gap)
         return np.concatenate([self._score(t.data, t.offsets) for t in text_slices(padded, _SLICE)])
 
     def _score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        lengths = np.maximum(np.diff(offsets) - WIDTH, 1)
+        lengths = np.maximum(np.diff(offsets) - GAP, 1)
         counts = -(-lengths // BLOCK)
         bounds = np.concatenate([[0], np.cumsum(counts)])
         text = np.repeat(np.arange(len(counts)), counts)
         starts = offsets[:-1][text] + BLOCK * (np.arange(bounds[-1]) - bounds[:-1][text])
         ends = np.minimum(starts + BLOCK, (offsets[:-1] + lengths)[text])
-        flags = repeats(data)
+        flags = repeats(np.concatenate([np.zeros(MAX_LAG, np.uint8), data]))[MAX_LAG:]
         blocks = np.empty((len(starts), FILTERS), np.float32)
         step = 4096  # blocks whose responses are in memory at a time
         for low in range(0, len(starts), step):
