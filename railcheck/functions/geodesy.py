@@ -241,16 +241,15 @@ def with_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out
     return staged.select(*keep, result.alias(out))
 
 
-def with_point_edge_distance(df: DataFrame, p_lon: str, p_lat: str, u_lon: str, u_lat: str,
-                             v_lon: str, v_lat: str, out: str) -> DataFrame:
-    """Add the least geodesic distance from point p to the edge u-v as ``out``.
+def with_nearest_edge_point(df: DataFrame, p_lon: str, p_lat: str, u_lon: str, u_lat: str,
+                            v_lon: str, v_lat: str, out: str) -> DataFrame:
+    """Add the point of the edge u-v that is nearest to p as ``<out>lon, <out>lat``.
 
     p is projected onto the edge's plane (see :func:`edge_plane`).  If the
     projection lies between u and v, the surface point there is the nearest
-    one; otherwise the nearer end is.  Only that one point is then measured on
-    the ellipsoid.  A zero-length edge is a point.  The work is staged in
-    helper columns (dropped again) so every expression is built from column
-    references and stays small.
+    one; otherwise the nearer end is.  A zero-length edge is a point.  The
+    work is staged in helper columns (dropped again) so every expression is
+    built from column references and stays small.
     """
     c = F.col
 
@@ -270,6 +269,15 @@ def with_point_edge_distance(df: DataFrame, p_lon: str, p_lat: str, u_lon: str,
     df = with_surface_point(df, base, w, "_pe_f")
     t_lon = F.when(c("_pe_in"), c("_pe_flon")).when(c("_pe_first"), c(u_lon)).otherwise(c(v_lon))
     t_lat = F.when(c("_pe_in"), c("_pe_flat")).when(c("_pe_first"), c(u_lat)).otherwise(c(v_lat))
-    df = df.select("*", t_lon.alias("_pe_tlon"), t_lat.alias("_pe_tlat"))
+    return df.select(*[k for k in df.columns if not k.startswith("_pe_")], t_lon.alias(f"{out}lon"), t_lat.alias(f"{out}lat"))
+
+
+def with_point_edge_distance(df: DataFrame, p_lon: str, p_lat: str, u_lon: str, u_lat: str,
+                             v_lon: str, v_lat: str, out: str) -> DataFrame:
+    """Add the least geodesic distance from point p to the edge u-v as ``out``.
+
+    Only the edge's nearest point is measured on the ellipsoid.
+    """
+    df = with_nearest_edge_point(df, p_lon, p_lat, u_lon, u_lat, v_lon, v_lat, "_pe_t")
     df = with_distance(df, p_lon, p_lat, "_pe_tlon", "_pe_tlat", out)
-    return df.select(*[k for k in df.columns if not k.startswith("_pe_")])
+    return df.drop("_pe_tlon", "_pe_tlat")

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (area_reports, areas, bridges, cleaning, components, history, ingest, junctions, near_duplicates, predict,
+from ..operators import (area_reports, areas, bridges, cleaning, components, history, ingest, junctions, lines, near_duplicates, predict,
                          validation)
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
@@ -189,6 +189,15 @@ def clean_track_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_segments(spark, out)
 
 
+def continuous_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines from junction to junction or dead end, merged from the clean tracks."""
+    return lines.continuous_lines(cut_lineage(cleaning.clean_tracks(cleaning.judge_tracks(read_segments(spark, data_dir)))))
+
+
+def stations_along_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.stations_along_lines(read_stations(spark, data_dir), cut_lineage(continuous_lines(spark, data_dir)))
+
+
 def attribute_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.attribute_completeness(read_segments(spark, data_dir), read_stations(spark, data_dir))
 
