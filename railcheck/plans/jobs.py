@@ -14,13 +14,15 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import (area_reports, areas, bridges, cleaning, components, history, ingest, junctions, lines, near_duplicates, predict,
-                         validation)
+from ..operators import (area_reports, areas, bridges, cleaning, components, history, ingest, junctions, lines, mending, near_duplicates,
+                         predict, validation)
 from ..operators import duplicates as dup
 from ..operators import endpoints as ends
 from ..operators import gaps as gap_ops
 from ..operators import measure, nearest, radius, report
+from ..schemas import STATIONS
 from ..session import cut_lineage, output_dir
 from ..sources import osm, sinks
 from ..sources.tables import read_areas, read_segments, read_stations, read_table, table_path
@@ -189,6 +191,27 @@ def clean_track_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_segments(spark, out)
 
 
+def mend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mended tracks, those left out with their reason, and a log of every change; returns the first.
+
+    Swapped coordinates are put right before the tracks are cleaned, and gaps are closed last.
+    """
+    segments = read_segments(spark, data_dir)
+    swapped = cut_lineage(cleaning.swapped_coordinates(segments, spark.createDataFrame([], STATIONS), read_areas(spark, data_dir))
+                          .select(F.col("id").alias("segment_id"), F.col("geom").alias("_geom")))
+    judged = cut_lineage(cleaning.judge_tracks(segments.join(swapped, "segment_id", "left")
+                                               .withColumn("geom", F.coalesce("_geom", "geom")).select(*segments.columns)))
+    tracks = cleaning.clean_tracks(judged)
+    moves = cut_lineage(mending.end_moves(tracks))
+    out = output_dir(spark, "mended_tracks", data_dir)
+    sinks.write_table(judged.where("reason IS NOT NULL"), os.path.join(out, "quarantine.parquet"))
+    log = swapped.select("segment_id", F.lit("coordinates swapped back").alias("change")).unionByName(
+        moves.withColumn("change", F.concat(F.col("kind"), F.lit(" moved"))), allowMissingColumns=True)
+    sinks.write_table(log.drop("kind"), os.path.join(out, "changes.parquet"))
+    sinks.write_table(mending.with_moved_ends(tracks, moves), os.path.join(out, "track_segments.parquet"))
+    return read_segments(spark, out)
+
+
 def continuous_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines from junction to junction or dead end, merged from the clean tracks."""
     return lines.continuous_lines(cut_lineage(cleaning.clean_tracks(cleaning.judge_tracks(read_segments(spark, data_dir)))))
