@@ -286,28 +286,21 @@ def _lists(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [pa.concat_arrays([x.flatten() for x in table[name].chunks]).to_numpy() if len(table) else np.zeros(0) for name in names]
 
 
-def _with_word_scores(held: pa.Table, scored: pa.Table) -> pa.Table:
-    """A slice with the training count and the log probability of each of its words."""
-    order = np.argsort(scored["place"].to_numpy())
-    known = _row({name: scored[name].to_numpy()[order] for name in ("seen", "score")})
-    return pa.table([*held.columns, *known.columns], [*held.column_names, *known.schema.names])
+def _by_context(groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Task: the word sequences of a slice, dealt out by the word in their middle, with the score of their last word."""
 
-
-def _by_context(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task: the word sequences of each slice, dealt out by the word in their middle."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(len(batch)):
-                row = pa.Table.from_batches([batch.slice(k, 1)])
-                hashes, before2, before, word, trained, score = _lists(row, "hashes", "before2", "before", "word", "trained", "score")
-                group = _group(hashes, before, groups)
-                order = np.argsort(group, kind="stable")
-                bounds = np.searchsorted(group[order], np.arange(groups + 1))
-                for number in np.flatnonzero(np.diff(bounds)):
-                    at = order[bounds[number]:bounds[number + 1]]
-                    yield _row({"before2": hashes[before2[at]], "before": hashes[before[at]], "word": hashes[word[at]], "trained": trained[at],
-                                "base": score[word[at]].astype(np.float32)}, slice=row["slice"][0].as_py(), part=int(number))
+    def run(held: pa.Table, scored: pa.Table) -> pa.Table:
+        hashes, before2, before, word, trained = _lists(held, "hashes", "before2", "before", "word", "trained")
+        score = scored["score"].to_numpy()[np.argsort(scored["place"].to_numpy())].astype(np.float32)
+        group = _group(hashes, before, groups)
+        order = np.argsort(group, kind="stable")
+        bounds = np.searchsorted(group[order], np.arange(groups + 1))
+        rows = []
+        for number in np.flatnonzero(np.diff(bounds)):
+            at = order[bounds[number]:bounds[number + 1]]
+            rows.append(_row({"before2": hashes[before2[at]], "before": hashes[before[at]], "word": hashes[word[at]], "trained": trained[at],
+                              "base": score[word[at]]}, slice=held["slice"][0].as_py(), part=int(number)))
+        return pa.Table.from_batches(rows)
 
     return run
 
@@ -357,13 +350,17 @@ def _seated(rows: pa.Table) -> pa.Table:
 
 
 def _document_sums(total: int, types: int, groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Task: tokens, known tokens, base score and model score of a slice's documents, from the scores of its word sequences."""
+    """Task: tokens, known tokens, base score and model score of a slice's documents.
+
+    ``scored`` holds the scores of the slice's word sequences by part, and under part -1 the training counts of its words.
+    """
 
     def run(held: pa.Table, scored: pa.Table) -> pa.Table:
-        hashes, before, word, seen, sizes, doc, times = _lists(held, "hashes", "before", "word", "seen", "sizes", "holders", "times")
+        hashes, before, word, sizes, doc, times = _lists(held, "hashes", "before", "word", "sizes", "holders", "times")
         ids = pa.concat_arrays([x.flatten() for x in held["ids"].chunks])
         score = np.zeros(len(word))
         score[np.argsort(_group(hashes, before, groups), kind="stable")] = _lists(scored.sort_by("part"), "scores")[0]
+        seen = _lists(scored, "seen")[0]
         seen, score = np.repeat(seen[word], sizes), np.repeat(score, sizes)
         base = np.log10((seen + 0.1) / (total + 0.1 * (types + 1)))
         tokens, known, base, score = (np.bincount(doc, times * x, len(ids)) for x in (1, seen > 0, base, score))
@@ -400,13 +397,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     words = _stored(entries.groupBy("word").agg(F.sum("learned").alias("seen")), f"{folder}/words")
     model = fit(words)
     scored = words.mapInArrow(_word_scores(docs.sparkSession.sparkContext.broadcast(model)), "word binary, seen long, score double")
-    back = entries.join(scored, "word").select("of", "place", "seen", "score")
-    filled = _stored(slices.drop("words", "learned").groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(
-        _with_word_scores, f"slice long, {_SEQUENCES}, seen array<long>, score array<double>"), f"{folder}/scored", 2)
-    groups = 1 + (filled.agg(F.sum(F.size("word").cast("long"))).first()[0] or 0) // _GROUP
-    dealt = filled.select("slice", "hashes", "before2", "before", "word", "trained", "score").mapInArrow(
+    # Slices travel without what a step does not need: first the sequences, then who holds them.
+    known = _stored(entries.join(scored, "word").select("of", "place", "seen", "score"), f"{folder}/scored")
+    groups = 1 + (slices.agg(F.sum(F.size("word").cast("long"))).first()[0] or 0) // _GROUP
+    dealt = slices.select("slice", "hashes", "before2", "before", "word", "trained").groupBy("slice").cogroup(
+        known.select("of", "place", "score").groupBy("of")).applyInArrow(
         _by_context(groups), "slice long, part long, before2 array<long>, before array<long>, word array<long>, trained array<int>, base array<float>")
     seated = dealt.groupBy("part").applyInArrow(_seated, "slice long, part long, scores array<float>")
-    sums = filled.drop("before2", "trained", "score").groupBy("slice").cogroup(seated.groupBy("slice")).applyInArrow(
+    counts = (known.groupBy(F.col("of").alias("slice")).agg(F.sort_array(F.collect_list(F.struct("place", "seen"))).alias("list"))
+              .select("slice", F.lit(-1).cast("long").alias("part"), F.col("list.seen").alias("seen")))
+    sums = slices.select("slice", "ids", "hashes", "before", "word", "sizes", "holders", "times").groupBy("slice").cogroup(
+        seated.unionByName(counts, allowMissingColumns=True).groupBy("slice")).applyInArrow(
         _document_sums(model.total, model.types, groups), "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
