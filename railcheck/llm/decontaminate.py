@@ -3,7 +3,8 @@
 An item leaks into a document when the document holds at least ``threshold``
 of the item's distinct five-word shingles (A-Z read as a-z).  Items are short
 and documents can be very long, so likeness of the two sets says little; what
-counts is containment.  The search is a size-partitioned MinHash:
+counts is containment.  An item of fewer than five words is one shingle of its
+own length.  The search is a size-partitioned MinHash:
 
 * Documents are partitioned by their number of shingles, in powers of two.
 * One hash per shingle is dealt into slots and each slot keeps its least
@@ -77,29 +78,32 @@ class _Block:
         self.hashes, self.item = hashes[order], item[order]
 
 
-def _blocks(items: DataFrame, size: int, threshold: float) -> Iterator[_Block]:
-    """Items with at least one shingle, in blocks of bounded size."""
+def _blocks(items: DataFrame, size: int, threshold: float) -> Iterator[tuple[int, _Block]]:
+    """Items with at least one word, in blocks of bounded size; each block has one length of shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, text, hashes in shingles(batch.column(1), size):
-                at, start = np.unique(text, return_index=True)
-                parts = [part.tobytes() for part in np.split(hashes, start[1:])] if len(at) else []
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(at + first)), pa.array(parts, pa.binary())], ["item", "hashes"])
-
-    ids, sets, held = [], [], 0
+            words = np.concatenate([np.diff(split_words(texts).bounds) for texts in text_slices(batch.column(1))] or [np.zeros(0, int)])
+            for length in range(1, size + 1):
+                own = batch.filter(pa.array(np.minimum(words, size) == length))
+                for first, text, hashes in shingles(own.column(1), length):
+                    at, start = np.unique(text, return_index=True)
+                    parts = [part.tobytes() for part in np.split(hashes, start[1:])] if len(at) else []
+                    yield pa.RecordBatch.from_arrays([own.column(0).take(pa.array(at + first)), pa.array([length] * len(at), pa.int32()),
+                                                      pa.array(parts, pa.binary())], ["item", "length", "hashes"])
+
+    held: dict[int, tuple[list[int], list[np.ndarray]]] = {}
     found = items.select(F.col("item_id").cast("long").alias("item"), "text").where("item is not null and text is not null")
-    for row in found.mapInArrow(run, "item long, hashes binary").toLocalIterator():
+    for row in found.mapInArrow(run, "item long, length int, hashes binary").toLocalIterator():
         own = np.frombuffer(row.hashes, np.uint64)
-        if ids and held + len(own) > BLOCK_SHINGLES:
-            yield _Block(ids, sets, threshold)
-            ids, sets, held = [], [], 0
+        ids, sets = held.setdefault(row.length, ([], []))
+        if ids and sum(map(len, sets)) + len(own) > BLOCK_SHINGLES:
+            yield row.length, _Block(ids, sets, threshold)
+            ids, sets = held[row.length] = [], []
         ids.append(row.item)
         sets.append(own)
-        held += len(own)
-    if ids:
-        yield _Block(ids, sets, threshold)
+    for length, (ids, sets) in held.items():
+        yield length, _Block(ids, sets, threshold)
 
 
 def _search(sent, size: int, threshold: float):
@@ -148,15 +152,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = SHINGLE_WORDS, thr
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``; further columns are ignored.  NULL ids or texts match nothing,
-    and neither does an item or document of fewer than ``size`` words, which
-    has no shingle.  Repeated rows give one result each time their id and
+    and neither does an item without words.  An item of fewer than ``size``
+    words leaks if they stand in the document in a row.  Repeated rows give one result each time their id and
     text differ from others.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc is not null and text is not null")
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
-    for block in _blocks(items, size, threshold):
+    for length, block in _blocks(items, size, threshold):
         sent = docs.sparkSession.sparkContext.broadcast(block)
-        found = found.unionByName(texts.mapInArrow(_search(sent, size, threshold), found.schema))
+        found = found.unionByName(texts.mapInArrow(_search(sent, length, threshold), found.schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 

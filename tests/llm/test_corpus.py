@@ -82,10 +82,12 @@ def test_similar_groups_match_brute_force(docs):
 
 def test_leaks_match_brute_force(spark, docs):
     texts = dict(corpus())
-    items = [(1, " ".join(texts[15].split()[3:40]).upper() if texts[15] else ""), (2, "too short"), (3, None), (4, " ".join(texts[70].split()[:30]))]
+    items = [(1, " ".join(texts[15].split()[3:40]).upper() if texts[15] else ""), (2, "too short"), (3, None), (4, " ".join(texts[70].split()[:30])),
+             (5, " ".join(texts[20].split()[1:4])), (6, "LA la"), (7, " ")]
     table = spark.createDataFrame(items, "item_id long, text string")
-    shingles = lambda t: {tuple(w[k:k + 5]) for w in [lower(t)] for k in range(len(w) - 4)}
-    expected = {(doc, item) for item, t in items for doc, text in texts.items() if shingles(t) and len(shingles(t) & shingles(text)) >= 0.8 * len(shingles(t))}
+    shingles = lambda t, n=5: {tuple(w[k:k + n]) for w in [lower(t)] for k in range(len(w) - n + 1)}
+    expected = {(doc, item) for item, t in items for n in [min(5, len(lower(t)))] for doc, text in texts.items()
+                if n and len(shingles(t, n) & shingles(text, n)) >= 0.8 * len(shingles(t, n))}
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, table).collect()} == expected
     assert drop_leaked(docs, table).count() == len(texts) - len({doc for doc, _ in expected})
     assert find_leaks(docs, table.limit(0)).count() == 0
