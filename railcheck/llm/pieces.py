@@ -276,6 +276,7 @@ def decode(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
 
 def _release_memory() -> None:
     """Give freed memory back to the system where its C library can; later stages use the same worker process."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:
         trim(0)
@@ -289,6 +290,7 @@ def _mapped(df: DataFrame, fields: list[StructField], convert) -> DataFrame:
         for batch in batches:
             for part, made in convert(batch):
                 yield pa.RecordBatch.from_arrays([*part.columns, *made], out.names)
+        batch = part = made = None  # the last batch is freed too
         _release_memory()
 
     return df.mapInArrow(run, out)
