@@ -6,15 +6,17 @@
   search itself finds every edge that touches a point, which also shows
   whether another track has a vertex there.
 * **Crossings**: edges that cut each other.  Edges are listed in the cells of a
-  fine grid along their course.  Equal edges are compared once and only
-  crossings are given back to the segments that own them.
+  fine grid along their course, with the segments that own them.  A pair that
+  shares several cells counts in one of them only, so crossings, of which dense
+  networks have very many, come straight out of the join.  Equal edges are
+  compared together, up to ``OWNERS`` at once.
 * **Gauge breaks**: at a shared point, sets of gauges are compared, not
   elements; only sets without a common gauge are given back to elements.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geodesy import with_distance
@@ -27,6 +29,8 @@ from .radius import tracks_within
 
 #: Grid of the crossing search, in degrees: about the length of an edge.
 CROSSING_CELL_DEG = 0.002
+#: Equal edges that are compared as one; a larger stack is dealt out to several rows.
+OWNERS = 64
 
 
 def missed_junctions(segments: DataFrame, threshold_m: float = 5.0) -> DataFrame:
@@ -74,18 +78,20 @@ def track_crossings(segments: DataFrame) -> DataFrame:
              .select("segment_id", "edge", pair.alias("pair"))
              .select("segment_id", "edge", *[F.col("pair")[k][c].alias(n) for n, k, c in zip(names, (0, 0, 1, 1), ("lon", "lat") * 2)])
              .where("x1 <> x2 or y1 <> y2"))
-    owned = cut_lineage(owned)
-    edges = owned.select(*names).distinct()
-    listed = edges.select(*names, F.inline(edge_cells(*map(F.col, names), CROSSING_CELL_DEG)))
-    sides = [listed.select("gx", "gy", *[F.col(n).alias(f"{side}{n}") for n in names]) for side in "ab"]
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("segment_id", "edge"))
+    edges = (owned.withColumn("batch", F.floor((place - 1) / OWNERS)).groupBy(*names, "batch")
+             .agg(F.collect_list(F.struct(F.col("segment_id").alias("segment"), "edge")).alias("owners")))
+    listed = edges.select(*names, "owners", F.inline(edge_cells(*map(F.col, names), CROSSING_CELL_DEG, lowest=True)))
+    sides = [listed.select("gx", "gy", *[F.col(n).alias(f"{side}{n}") for n in (*names, "owners", "low")]) for side in "ab"]
     a, b = (tuple(F.col(f"{side}{n}") for n in names) for side in "ab")
     cut, along = _crossing(a, b)
-    found = (sides[0].join(sides[1], ["gx", "gy"]).where((F.struct(*a) < F.struct(*b)) & cut)
-             .select(*a, *b, (a[0] + along * (a[2] - a[0])).alias("lon"), (a[1] + along * (a[3] - a[1])).alias("lat"))
-             .dropDuplicates([f"{side}{n}" for side in "ab" for n in names]))
-    for side in "ab":
-        owners = owned.select(F.struct(F.col("segment_id").alias("segment"), "edge").alias(side), *[F.col(n).alias(f"{side}{n}") for n in names])
-        found = found.join(owners, [f"{side}{n}" for n in names])
+    lon, lat = a[0] + along * (a[2] - a[0]), a[1] + along * (a[3] - a[1])
+    # A pair counts in the lowest shared cell of the column with the common point; rounding may not move that off an edge.
+    column = F.floor(lon / CROSSING_CELL_DEG)
+    column = F.greatest(*[F.floor(e[0] / CROSSING_CELL_DEG) for e in (a, b)], F.least(*[F.floor(e[2] / CROSSING_CELL_DEG) for e in (a, b)], column))
+    found = (sides[0].join(sides[1], ["gx", "gy"])
+             .where((F.struct(*a) < F.struct(*b)) & cut & (F.col("gy") == F.greatest("alow", "blow")) & (F.col("gx") == column))
+             .select(F.explode("aowners").alias("a"), "bowners", lon.alias("lon"), lat.alias("lat")).select("a", F.explode("bowners").alias("b"), "lon", "lat"))
     found = found.where("a.segment <> b.segment").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "lon", "lat")
     return found.select(F.col("a.segment").alias("segment_a"), F.col("a.edge").alias("edge_a"),
                         F.col("b.segment").alias("segment_b"), F.col("b.edge").alias("edge_b"), "lon", "lat")

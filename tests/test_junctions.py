@@ -99,6 +99,18 @@ def test_crossings_match_brute_force(spark):
     assert all(np.allclose(got[key], point, rtol=0, atol=1e-9) for key, point in expected.items())
 
 
+def test_crossings_leave_the_join_only_once(spark):
+    # Two stacks of equal long edges share many cells near their common point.
+    lines = [(k, [(7.0, 51.0), (7.1, 51.101)][::1 if k % 2 else -1]) for k in range(70)] + [(100 + k, [(7.0, 51.003), (7.1, 51.1)]) for k in range(66)]
+    found = track_crossings(segments_df(spark, lines))
+    rows = found.collect()
+    assert len(rows) == 70 * 66 == len({(r["segment_a"], r["segment_b"]) for r in rows})
+    assert all(r["segment_a"] < 100 <= r["segment_b"] for r in rows)
+    # Dense networks have far more crossings than edges, so nothing may sort or move them.
+    after = found._jdf.queryExecution().optimizedPlan().toString().split("Join ")
+    assert len(after) == 2 and "Aggregate" not in after[0]
+
+
 def test_gauge_breaks_compare_sets_of_gauges(spark):
     def way(osm_id, gauge, *line, version=1):
         tags = {"railway": "rail"} | ({} if gauge is None else {"gauge": gauge})
