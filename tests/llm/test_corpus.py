@@ -19,6 +19,7 @@ from railcheck.llm.fingerprints import distance, edit_likeness, near_fingerprint
 from railcheck.llm.passages import remove_repeated_passages
 from railcheck.llm.shards import assign_shards, permuted
 from railcheck.llm.similar import _teams, similar_groups
+from railcheck.llm.words import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -245,6 +246,26 @@ def test_language_model_returns_every_row(spark):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 2), (1, 3), (1, 4)]
 
 
+def test_word_sequences_take_little_room():
+    # Made-up words, three quarters of them from a small vocabulary.
+    rng = np.random.default_rng(1)
+    said = np.where(rng.random(400_000) < 0.75, rng.integers(0, 500, 400_000), rng.integers(0, 50_000, 400_000))
+    texts = [" ".join(f"w{x}" for x in part) for part in np.split(said, 800)]
+    parts = [(*pitman_yor._counted(x), pa.array(range(x.first_row, x.first_row + len(x))), np.ones(len(x))) for x in text_slices(pa.array(texts))]
+    row = pitman_yor._joined(0, parts)
+    packed = row["data"][0].as_py()
+    assert len(packed) < 3 * len(said)
+    held = pitman_yor.Slice(packed, 5)
+    words = np.array([x.decode() for x in held.words.to_pylist()])
+    assert [" ".join(words[held.line[held.doc == k]]) for k in range(800)] == [f"{text} \n" for text in texts]
+
+
+@pytest.mark.parametrize("kind", "Bilfd")
+def test_packed_numbers_come_back(kind):
+    numbers = np.array([0, 1, 200, 7, 7]).astype(kind)
+    assert [x.tolist() for x in pitman_yor.unpack(pitman_yor.pack(numbers, numbers[:0]), kind * 2)] == [numbers.tolist(), []]
+
+
 def test_context_probabilities_add_up_to_one():
     rng = np.random.default_rng(1)
     before2, before, word = (x.ravel() for x in np.meshgrid(*[np.arange(6)] * 3))
